@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatframe.functions.time import floor_to
 from chatframe.functions.text import parse_integer
 from chatframe.operators.common import checked_broadcast
-from chatframe.operators.ordinals import global_ordinal
+from chatframe.operators.ordinals import bucketed_ordinal
 from chatframe.sources.records import ISO_DATETIME
 from chatframe.sources.tables import REMINDER_COLUMNS
 
@@ -39,7 +39,15 @@ def new_rows(adds: DataFrame, high_water_mark: int) -> DataFrame:
     """Rows for accepted add commands (``update_id, ts, chat_id,
     arg_text``): the k-th add in ``(ts, update_id)`` order gets id
     ``high_water_mark + k``; ids are global, not per chat."""
-    numbered = global_ordinal(adds, [F.col("ts").asc(), F.col("update_id").asc()], name="_k")
+    numbered = bucketed_ordinal(
+        adds,
+        [],
+        floor_to("ts", "minute"),
+        [F.col("ts").asc(), F.col("update_id").asc()],
+        name="_k",
+        descending_buckets=False,
+        number_type="long",
+    )
     return numbered.select(
         (F.lit(high_water_mark) + F.col("_k")).cast("long").alias("id"),
         F.col("ts").alias("created_at"),

@@ -32,8 +32,23 @@ def dense_grid(choices: DataFrame, criteria: DataFrame, cells: DataFrame) -> Dat
     cr = criteria.select(
         "matrix_id", "criterion_id", F.col("position").alias("criterion_position")
     )
-    cl = cells.select(*CELL_KEY, "grade", "notes", F.lit(True).alias("_cell"))
-    grid = ch.join(cr, "matrix_id").join(cl, CELL_KEY, "left")
+    cl = cells.select(
+        F.col("matrix_id").alias("_m"),
+        F.col("choice_id").alias("_c"),
+        F.col("criterion_id").alias("_k"),
+        "grade",
+        "notes",
+        F.lit(True).alias("_cell"),
+    )
+    grid = ch.join(cr, "matrix_id")
+    # Ids compare null-safely: an entry added without an id still owns the
+    # cells the editor created for it.
+    on = (
+        (grid["matrix_id"] == cl["_m"])
+        & grid["choice_id"].eqNullSafe(cl["_c"])
+        & grid["criterion_id"].eqNullSafe(cl["_k"])
+    )
+    grid = grid.join(cl, on, "left")
     present = F.col("_cell").isNotNull()
     return grid.select(
         "matrix_id",

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframe.operators.common import checked_broadcast
+from chatframe.operators.common import checked_broadcast, cut_lineage
 
 
 def global_ordinal(
@@ -26,12 +26,14 @@ def global_ordinal(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` over the whole frame.
 
-    ``order`` must be a total order (end with a unique key) so that reruns
-    give the same numbers.
+    ``order`` must be a total order (end with a unique key). Range bounds
+    come from sampling, so the partitioned rows are materialized once in the
+    shared checkpoint folder; counting and numbering then read the same
+    partitions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -58,23 +60,25 @@ def bucketed_ordinal(
     order: list[Column],
     name: str = "n",
     descending_buckets: bool = True,
+    number_type: str = "int",
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``group`` following ``order``.
 
     ``bucket`` must be compatible with ``order``: every row of an earlier
     bucket comes before every row of a later one (buckets in descending
-    order when ``descending_buckets``).
+    order when ``descending_buckets``). With no ``group`` the numbering is
+    global; the per-bucket count table then has one row per bucket, which
+    for time buckets is bounded by the time span, not the data volume.
     """
     keyed = df.withColumn("_bucket", bucket)
     bucket_order = F.col("_bucket").desc() if descending_buckets else F.col("_bucket").asc()
     sizes = keyed.groupBy(*group, "_bucket").agg(F.count("*").alias("_size"))
+    over = Window.partitionBy(*group) if group else Window
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
             F.sum("_size").over(
-                Window.partitionBy(*group)
-                .orderBy(bucket_order)
-                .rowsBetween(Window.unboundedPreceding, -1)
+                over.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
@@ -83,6 +87,6 @@ def bucketed_ordinal(
     numbered = keyed.withColumn("_rn", F.row_number().over(within)).join(
         offsets, [*group, "_bucket"]
     )
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_rn")).cast(number_type)).drop(
         "_bucket", "_offset", "_rn"
     )
