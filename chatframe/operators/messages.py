@@ -120,6 +120,15 @@ def extract_options(cmds: DataFrame) -> DataFrame:
     )
 
 
+def expense_dialect_rows(msgs: DataFrame) -> DataFrame:
+    """Expense messages with ``command`` (null for plain text) and ``args``."""
+    cmds = tokenize_commands(msgs)
+    plain = msgs.filter(~F.col("text").startswith("/")).withColumns(
+        {"command": F.lit(None).cast("string"), "args": F.lit(None).cast("array<string>")}
+    )
+    return cmds.unionByName(plain).withColumn("dialect", F.lit("expense"))
+
+
 def route_commands(cmds: DataFrame, catalog: DataFrame) -> DataFrame:
     """Label rows ``known``, ``unknown`` or ``plain`` against the catalog.
 

@@ -84,17 +84,8 @@ def routed_reminder_commands(spark: SparkSession, root: str) -> DataFrame:
     return M.route_commands(cmds, catalog(spark, root))
 
 
-def expense_dialect_rows(msgs: DataFrame) -> DataFrame:
-    """Expense messages with ``command`` (null for plain text) and ``args``."""
-    cmds = M.tokenize_commands(msgs)
-    plain = msgs.filter(~F.col("text").startswith("/")).withColumns(
-        {"command": F.lit(None).cast("string"), "args": F.lit(None).cast("array<string>")}
-    )
-    return cmds.unionByName(plain).withColumn("dialect", F.lit("expense"))
-
-
 def routed_expense_messages(spark: SparkSession, root: str) -> DataFrame:
-    rows = expense_dialect_rows(expense_messages(spark, root))
+    rows = M.expense_dialect_rows(expense_messages(spark, root))
     return M.route_commands(rows, catalog(spark, root))
 
 

@@ -125,9 +125,7 @@ def test_session_timeline(spark):
         [(i + 1, t, 7, txt) for i, (t, txt, _) in enumerate(timeline)],
         "update_id long, ts timestamp, chat_id long, text string",
     )
-    from chatframe.plans.messages import expense_dialect_rows
-
-    routed = M.route_commands(expense_dialect_rows(msgs), catalog)
+    routed = M.route_commands(M.expense_dialect_rows(msgs), catalog)
     labelled = S.sessionize(routed, S.cut_for(catalog))
     got = [r["outcome"] for r in labelled.orderBy("update_id").collect()]
     assert got == [o for _, _, o in timeline]
