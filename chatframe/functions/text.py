@@ -15,6 +15,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatframe.functions.time import utc_format
+
 # One character class for "white space": Unicode White_Space plus the four
 # information separators U+001C..U+001F.
 WS = r"[\s\x{1c}-\x{1f}]"
@@ -134,7 +136,7 @@ def iso_timestamp(ts: Column | str) -> Column:
     return F.when(
         ts.isNotNull(),
         F.concat(
-            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+            utc_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
             F.coalesce(frac, F.lit("")),
             F.lit("+00:00"),
         ),

@@ -34,3 +34,10 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of an instant."""
     days = F.floor(F.unix_micros(_col(ts)) / MICROS["day"]).cast("int")
     return F.date_from_unix_date(days)
+
+
+def utc_format(ts: Column | str, pattern: str) -> Column:
+    """``date_format`` of an instant as UTC wall-clock time, whatever the
+    session time zone is."""
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)

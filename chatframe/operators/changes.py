@@ -283,6 +283,34 @@ def replay_parts(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> dict[
     return {"rows": rows, "born": born, "deletes": first_delete, "completions": completions}
 
 
+def replay_outcomes(parts: dict[str, DataFrame], cmds: DataFrame) -> DataFrame:
+    """Per complete or delete command: ``applied``, ``not_found`` (no such
+    row at that moment) or ``not_owner``, with the target row's text."""
+    acts = cmds.filter(F.col("command").isin("remindercomplete", "reminderdelete")).select(
+        "update_id", "chat_id", "command", "reminder_id", _cmd_order().alias("_o")
+    )
+    rows = parts["rows"].select(
+        F.col("id").alias("reminder_id"), F.col("chat_id").alias("_owner"), "_born",
+        F.col("text").alias("target_text"),
+    )
+    gone = parts["deletes"].select(F.col("id").alias("reminder_id"), "_deleted")
+    joined = acts.join(rows, "reminder_id", "left").join(gone, "reminder_id", "left")
+    missing = (
+        F.col("_owner").isNull()
+        | (F.col("_born").isNotNull() & (F.col("_o") < F.col("_born")))
+        | (F.col("_deleted").isNotNull() & (F.col("_deleted") < F.col("_o")))
+    )
+    outcome = (
+        F.when(missing, F.lit("not_found"))
+        .when(F.col("_owner") != F.col("chat_id"), F.lit("not_owner"))
+        .otherwise(F.lit("applied"))
+    )
+    return joined.select(
+        "update_id", "chat_id", "command", "reminder_id", outcome.alias("outcome"),
+        F.when(~missing, F.col("target_text")).alias("target_text"),
+    )
+
+
 def replay_reminders(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> DataFrame:
     """The table after applying the command log one command at a time."""
     parts = replay_parts(rem, cmds, high_water_mark)
