@@ -2,9 +2,10 @@
 
 Adds, moves and deletes interleave with grade and notes edits, and each
 depends on the lists as earlier actions left them, so the log is folded in
-sequence. Spark groups the rows by ``matrix_id`` (one shuffle) and a small
-pandas function folds one matrix at a time; matrices without actions never
-leave the JVM. Only the columns the fold needs cross to Python.
+sequence. Spark hash-partitions the rows by ``matrix_id`` (one shuffle) and
+sorts each partition by (matrix, kind, seq); a pandas function streams
+through the Arrow batches and folds one matrix at a time, holding only that
+matrix's state. Matrices without actions never leave the JVM.
 """
 
 from __future__ import annotations
@@ -60,66 +61,94 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
 
-def fold_matrix(rows: pd.DataFrame) -> pd.DataFrame:
-    """Fold one matrix's actions over its lists and cells."""
-    mid = int(rows["matrix_id"].iloc[0])
-    by_kind = {k: g for k, g in rows.groupby("kind")}
-    choices = [
-        (c, n) for c, n in by_kind.get("choice", rows.iloc[0:0]).sort_values("seq")[["choice_id", "name"]].itertuples(index=False)
-    ]
-    criteria = [
-        (c, n) for c, n in by_kind.get("criterion", rows.iloc[0:0]).sort_values("seq")[["criterion_id", "name"]].itertuples(index=False)
-    ]
-    cells: dict[tuple[str, str], list] = {}
-    for c, k, g, n in by_kind.get("cell", rows.iloc[0:0])[["choice_id", "criterion_id", "grade", "notes"]].itertuples(index=False):
-        cells[(c, k)] = [None if pd.isna(g) else int(g), _none(n)]
-    actions = by_kind.get("action", rows.iloc[0:0]).sort_values("seq")
-    for act, c, k, d, v in actions[["action", "choice_id", "criterion_id", "direction", "value"]].itertuples(index=False):
-        c, k, v = _none(c), _none(k), _none(v)
+KIND_ORDER = {"choice": 0, "criterion": 1, "cell": 2, "action": 3}
+
+
+class _Matrix:
+    """Lists and cells of one matrix while its edit log is folded."""
+
+    def __init__(self, mid: int) -> None:
+        self.mid = mid
+        self.choices: list[tuple] = []
+        self.criteria: list[tuple] = []
+        self.cells: dict[tuple, list] = {}
+
+    def apply(self, act, c, k, d, v) -> None:
         if act == "set_grade":
-            cell = cells.setdefault((c, k), [None, None])
-            cell[0] = leading_int(v)
+            self.cells.setdefault((c, k), [None, None])[0] = leading_int(v)
         elif act == "set_notes":
-            cell = cells.setdefault((c, k), [None, None])
-            cell[1] = v
+            self.cells.setdefault((c, k), [None, None])[1] = v
         elif act == "add_choice":
-            choices.append((c, f"Choice {len(choices) + 1}"))
-            for kid, _ in criteria:
-                cells[(c, kid)] = [DEFAULT_GRADE, ""]
+            self.choices.append((c, f"Choice {len(self.choices) + 1}"))
+            for kid, _ in self.criteria:
+                self.cells[(c, kid)] = [DEFAULT_GRADE, ""]
         elif act == "add_criterion":
-            criteria.append((k, f"Criteria {len(criteria) + 1}"))
-            for cid, _ in choices:
-                cells[(cid, k)] = [DEFAULT_GRADE, ""]
+            self.criteria.append((k, f"Criteria {len(self.criteria) + 1}"))
+            for cid, _ in self.choices:
+                self.cells[(cid, k)] = [DEFAULT_GRADE, ""]
         elif act == "move_choice":
-            p = _position(v)
+            p, lst = _position(v), self.choices
             if p is None:
-                continue
-            if d == "up" and 1 <= p < len(choices):
-                choices[p - 1], choices[p] = choices[p], choices[p - 1]
-            elif d == "down" and 0 <= p < len(choices) - 1:
-                choices[p], choices[p + 1] = choices[p + 1], choices[p]
+                return
+            if d == "up" and 1 <= p < len(lst):
+                lst[p - 1], lst[p] = lst[p], lst[p - 1]
+            elif d == "down" and 0 <= p < len(lst) - 1:
+                lst[p], lst[p + 1] = lst[p + 1], lst[p]
         elif act == "delete_choice":
-            for kid, _ in criteria:
-                cells.pop((c, kid), None)
-            choices = [e for e in choices if e[0] != c]
+            for kid, _ in self.criteria:
+                self.cells.pop((c, kid), None)
+            self.choices = [e for e in self.choices if e[0] != c]
         elif act == "delete_criterion":
-            for cid, _ in choices:
-                cells.pop((cid, k), None)
-            criteria = [e for e in criteria if e[0] != k]
-    out = []
-    for i, (c, n) in enumerate(choices):
-        out.append((mid, "choice", i, c, None, n, None, None))
-    for i, (k, n) in enumerate(criteria):
-        out.append((mid, "criterion", i, None, k, n, None, None))
-    for (c, k), (g, n) in cells.items():
-        out.append((mid, "cell", None, c, k, None, g, n))
-    cols = ["matrix_id", "kind", "position", "choice_id", "criterion_id", "name", "grade", "notes"]
-    frame = pd.DataFrame(out, columns=cols)
+            for cid, _ in self.choices:
+                self.cells.pop((cid, k), None)
+            self.criteria = [e for e in self.criteria if e[0] != k]
+
+    def rows(self) -> list[tuple]:
+        out = [(self.mid, "choice", i, c, None, n, None, None) for i, (c, n) in enumerate(self.choices)]
+        out += [(self.mid, "criterion", i, None, k, n, None, None) for i, (k, n) in enumerate(self.criteria)]
+        out += [(self.mid, "cell", None, c, k, None, g, n) for (c, k), (g, n) in self.cells.items()]
+        return out
+
+
+OUT_COLUMNS = ["matrix_id", "kind", "position", "choice_id", "criterion_id", "name", "grade", "notes"]
+
+
+def _out_frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=OUT_COLUMNS)
     frame["position"] = frame["position"].astype("Int32")
     frame["grade"] = frame["grade"].astype("Int32")
     return frame
 
 
+def fold_partitions(batches):
+    """Fold matrices whose rows arrive sorted by (matrix, kind, seq): first
+    the lists and cells, then the actions in order. One matrix's state is
+    held at a time, and results leave as soon as its rows end."""
+    current = None
+    for rows in batches:
+        out = []
+        cols = rows[["matrix_id", "kind", "choice_id", "criterion_id", "name", "grade", "notes",
+                     "action", "direction", "value"]]
+        for mid, kind, c, k, name, g, notes, act, d, v in cols.itertuples(index=False, name=None):
+            if current is None or current.mid != mid:
+                if current is not None:
+                    out.extend(current.rows())
+                current = _Matrix(int(mid))
+            c, k, v, notes = _none(c), _none(k), _none(v), _none(notes)
+            if kind == "choice":
+                current.choices.append((c, name))
+            elif kind == "criterion":
+                current.criteria.append((k, name))
+            elif kind == "cell":
+                current.cells[(c, k)] = [None if pd.isna(g) else int(g), notes]
+            else:
+                current.apply(act, c, k, d, v)
+        if out:
+            yield _out_frame(out)
+    if current is not None:
+        yield _out_frame(current.rows())
+
+
 def _long_form(
     choices: DataFrame, criteria: DataFrame, cells: DataFrame, actions: DataFrame
 ) -> DataFrame:
@@ -174,10 +203,14 @@ def replay_edits(
     def part(df: DataFrame, semi: bool) -> DataFrame:
         return df.join(edited, "matrix_id", "left_semi" if semi else "left_anti")
 
+    n = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind_order = F.when(F.col("kind") == "choice", 0).when(F.col("kind") == "criterion", 1)
+    kind_order = kind_order.when(F.col("kind") == "cell", 2).otherwise(3)
     folded = (
         _long_form(part(choices, True), part(criteria, True), part(cells, True), actions)
-        .groupBy("matrix_id")
-        .applyInPandas(fold_matrix, OUT_SCHEMA)
+        .repartition(n, "matrix_id")
+        .sortWithinPartitions("matrix_id", kind_order, "seq")
+        .mapInPandas(fold_partitions, OUT_SCHEMA)
     )
     untouched = (
         part(choices, False).select(

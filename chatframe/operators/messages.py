@@ -121,12 +121,20 @@ def extract_options(cmds: DataFrame) -> DataFrame:
 
 
 def expense_dialect_rows(msgs: DataFrame) -> DataFrame:
-    """Expense messages with ``command`` (null for plain text) and ``args``."""
-    cmds = tokenize_commands(msgs)
-    plain = msgs.filter(~F.col("text").startswith("/")).withColumns(
-        {"command": F.lit(None).cast("string"), "args": F.lit(None).cast("array<string>")}
+    """Expense messages with ``command`` and ``args`` (both null for text
+    not starting with '/'), in one projection so the input is read once."""
+    slash = F.col("text").startswith("/")
+    return (
+        msgs.withColumn("_tokens", F.when(slash, split_ws("text")))
+        .withColumns(
+            {
+                "command": F.when(slash, F.substring(F.col("_tokens")[0], 2, 1 << 30)),
+                "args": F.when(slash, F.slice("_tokens", 2, F.size("_tokens") - 1)),
+                "dialect": F.lit("expense"),
+            }
+        )
+        .drop("_tokens")
     )
-    return cmds.unionByName(plain).withColumn("dialect", F.lit("expense"))
 
 
 def route_commands(cmds: DataFrame, catalog: DataFrame) -> DataFrame:

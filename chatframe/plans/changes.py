@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatframe.operators import changes as C
 from chatframe.operators import reminders as R
-from chatframe.plans.common import NEXT_BATCH, high_water_mark, job_target, reminders, write_side
+from chatframe.plans.common import NEXT_BATCH, high_water_mark, job_target, reminders, stage, write_side
 from chatframe.plans.messages import validated_commands
 from chatframe.sources.records import import_records, restorable, restore_records
 from chatframe.sources.snapshots import write_snapshot
@@ -96,7 +96,7 @@ def replayed_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 def replay_reminders(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
     mark = high_water_mark(rem)
-    cmds = accepted_commands(spark, root, REPLAYED)
+    cmds = stage(accepted_commands(spark, root, REPLAYED), spark, "replay_reminders", root, "commands")
     out = C.replay_reminders(rem, cmds, mark)
     adds = cmds.filter(F.col("command") == "reminderadd").count()
     return _store(spark, "replay_reminders", root, out, mark + adds)

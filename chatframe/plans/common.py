@@ -38,3 +38,13 @@ def reminders(spark: SparkSession, root: str) -> DataFrame:
 def high_water_mark(rem: DataFrame) -> int:
     """Largest id issued so far, as far as the stored table shows."""
     return int(scalar(rem.agg(F.max("id")), 0))
+
+
+def stage(df: DataFrame, spark: SparkSession, job: str, root: str, name: str) -> DataFrame:
+    """Write an intermediate used several times by ``job`` once and read it
+    back: later steps reuse it instead of recomputing its lineage, and a
+    lost executor costs a re-read rather than a recomputation."""
+    path = f"{job_target(spark, job, root)}/stage/{name}"
+    write_side(df, path)
+    stored = spark.read.schema(df.schema.add("batch_id", "long")).parquet(path)
+    return stored.filter(F.col("batch_id") == NEXT_BATCH).drop("batch_id")
