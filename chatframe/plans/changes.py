@@ -143,3 +143,29 @@ def restore_reminder_backups(spark: SparkSession, root: str) -> DataFrame:
     merged = restore_records(rem, imported)
     mark = max(high_water_mark(rem), high_water_mark(merged))
     return write_snapshot(merged, target, NEXT_BATCH, mark)
+
+
+# SQL over the stored tables stating what some of these jobs return.
+DELETE_REMINDERS_SQL = """
+SELECT * FROM reminders
+WHERE id NOT IN (SELECT reminder_id FROM reminder_changes
+                 WHERE action = 'delete' AND reminder_id IS NOT NULL)
+"""
+REOPEN_REMINDERS_SQL = """
+WITH r AS (SELECT reminder_id AS id, max(changed_at) AS at
+           FROM reminder_changes WHERE action = 'reopen' GROUP BY 1)
+SELECT m.id, m.created_at,
+       CASE WHEN r.id IS NOT NULL AND (m.completed OR m.completed_at IS NOT NULL)
+            THEN r.at ELSE m.updated_at END AS updated_at,
+       m.chat_id, m.user_id, m.text,
+       CASE WHEN r.id IS NOT NULL THEN false ELSE m.completed END AS completed,
+       CASE WHEN r.id IS NOT NULL THEN NULL ELSE m.completed_at END AS completed_at
+FROM reminders m LEFT JOIN r ON r.id = m.id
+"""
+PURGE_CHATS_SQL = """
+WITH p AS (SELECT DISTINCT chat_id FROM reminder_changes
+           WHERE action = 'purge' AND chat_id IS NOT NULL)
+SELECT p.chat_id, count(r.id)::BIGINT AS deleted
+FROM p LEFT JOIN reminders r ON r.chat_id = p.chat_id
+GROUP BY p.chat_id
+"""

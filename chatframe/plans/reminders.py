@@ -99,3 +99,48 @@ def split_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def export_reminders(spark: SparkSession, root: str) -> DataFrame:
     return export_records(reminders(spark, root))
+
+
+# SQL over the stored tables (views named like the tables) stating what
+# some of these jobs return; tests run it in DuckDB and compare.
+READ_REMINDERS_SQL = """
+SELECT id, created_at, updated_at, chat_id, user_id, text, completed, completed_at FROM reminders
+"""
+COUNT_REMINDERS_SQL = "SELECT count(*)::BIGINT AS reminders FROM reminders"
+PAGE_REMINDERS_SQL = """
+SELECT rank, id, chat_id, created_at, completed, text
+FROM (SELECT row_number() OVER (ORDER BY id)::BIGINT AS rank, * FROM reminders)
+WHERE rank > 200 AND rank <= 250
+"""
+LIST_REMINDERS_SQL = """
+SELECT chat_id, n, id, created_at, completed, text
+FROM (SELECT *, row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, id DESC)::INTEGER AS n
+      FROM reminders)
+WHERE n <= 20
+"""
+ACTIVE_REMINDERS_SQL = """
+SELECT chat_id,
+       row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, id DESC)::INTEGER AS n,
+       id, created_at, completed, text
+FROM reminders WHERE NOT completed
+"""
+COMPLETED_REMINDERS_SQL = """
+SELECT chat_id,
+       row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, id DESC)::INTEGER AS n,
+       id, created_at, completed, text
+FROM reminders WHERE completed
+"""
+RECENT_REMINDERS_SQL = """
+SELECT chat_id,
+       row_number() OVER (PARTITION BY chat_id ORDER BY created_at DESC, id DESC)::INTEGER AS n,
+       id, created_at, completed, text
+FROM reminders WHERE created_at >= TIMESTAMPTZ '2025-12-25 00:00:00+00'
+"""
+SPLIT_DIGESTS_SQL = r"""
+SELECT id, 1::INTEGER AS part, substring(text, 1, 4000) AS text FROM reminders
+UNION ALL
+SELECT id, 2::INTEGER AS part, substring(text, 4001) AS text FROM reminders
+WHERE length(text) > 4000
+  AND regexp_matches(substring(text, 4001),
+        '[^\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]')
+"""
