@@ -73,7 +73,9 @@ def delete_reminders(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_owned(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
-    requests = accepted_commands(spark, root, ["reminderdelete"])
+    requests = stage(
+        accepted_commands(spark, root, ["reminderdelete"]), spark, "delete_owned", root, "requests"
+    )
     outcomes, nxt = C.delete_owned(rem, requests)
     _store(spark, "delete_owned", root, nxt, high_water_mark(rem))
     return outcomes.select("update_id", "chat_id", "reminder_id", "outcome")
@@ -104,7 +106,7 @@ def replay_reminders(spark: SparkSession, root: str) -> DataFrame:
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
-    cmds = accepted_commands(spark, root, REPLAYED)
+    cmds = stage(accepted_commands(spark, root, REPLAYED), spark, "running_totals", root, "commands")
     return C.running_totals(rem, cmds, high_water_mark(rem))
 
 
