@@ -22,7 +22,7 @@ from chatframe.operators import expenses as E
 from chatframe.operators import messages as M
 from chatframe.operators import sessions as S
 from chatframe.sources.updates import parse_payloads
-from chatframe.streaming.batches import read_batches, write_batch
+from chatframe.streaming.batches import read_batches, seen_ids, write_batch
 from chatframe.streaming.late import LATE_SCHEMA, MARK_SCHEMA, late_rows, on_time
 from chatframe.streaming.messages import fresh_updates
 
@@ -113,14 +113,14 @@ class SessionStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending, carry, max_received = self.previous(spark, batch_id)
-        seen = read_batches(spark, self.path("seen"), SEEN_SCHEMA, before=batch_id)
-        fresh = fresh_updates(batch.filter(F.col("bot") == "expense"), seen)
+        mine = batch.filter(F.col("bot") == "expense")
+        fresh = fresh_updates(mine, seen_ids(spark, self.path("seen"), mine, batch_id))
         decoded = parse_payloads(fresh).cache()
         arrived = decoded.agg(F.max("received_at")).first()[0]
         known_times = [t for t in (max_received, arrived) if t is not None]
         max_received = max(known_times) if known_times else None
         write_batch(late_rows(decoded, self.lateness), self.path("late"), batch_id)
-        write_batch(decoded.select("update_id"), self.path("seen"), batch_id)
+        write_batch(decoded.select("update_id"), self.path("seen"), batch_id, by_id_range=True)
         buffer = pending.unionByName(routed_rows(on_time(decoded, self.lateness), self.catalog))
         if max_received is None:
             watermark = None
