@@ -169,11 +169,14 @@ def route_commands(cmds: DataFrame, catalog: DataFrame) -> DataFrame:
     ).drop("_key", "_needs", "_timeout", "_hit")
 
 
-def validate_commands(known: DataFrame) -> DataFrame:
+def validate_commands(known: DataFrame, strict: bool = False) -> DataFrame:
     """Check arguments of known reminder commands.
 
     Adds ``status`` (``ok``, ``missing_argument``, ``invalid_id`` or
     ``out_of_range``), ``reminder_id``, ``arg_text`` and ``list_mode``.
+    The list mode follows the command's usage text ('completed' and 'done'
+    list finished items); ``strict=True`` keeps the bot's literal behaviour,
+    where those words list everything.
     """
     cmd = F.col("command")
     stripped = strip_ws("args")
@@ -187,10 +190,11 @@ def validate_commands(known: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     mode = F.lower(stripped)
+    finished = F.lit("all") if strict else F.lit("completed")
     list_mode = F.when(
         cmd == "reminderlist",
         F.when(mode == "all", F.lit("all"))
-        .when(mode.isin("completed", "done"), F.lit("completed"))
+        .when(mode.isin("completed", "done"), finished)
         .otherwise(F.lit("active")),
     )
     return (
