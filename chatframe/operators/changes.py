@@ -314,8 +314,9 @@ def replay_outcomes(parts: dict[str, DataFrame], cmds: DataFrame) -> DataFrame:
 def replay_reminders(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> DataFrame:
     """The table after applying the command log one command at a time."""
     parts = replay_parts(rem, cmds, high_water_mark)
-    alive = parts["rows"].join(parts["deletes"].select("id"), "id", "left_anti")
-    joined = alive.join(parts["completions"], "id", "left")
+    # One small table of per-row effects, so the table is joined only once.
+    effects = parts["deletes"].select("id", "_deleted").join(parts["completions"], "id", "full_outer")
+    joined = parts["rows"].join(effects, "id", "left").filter(F.col("_deleted").isNull())
     done = F.col("_last").isNotNull()
     return joined.withColumns(
         {
@@ -536,7 +537,9 @@ def apply_changes(rem: DataFrame, changes: DataFrame) -> DataFrame:
         last_of(F.col("_sets_ca"), F.col("_ca")).alias("f_completed_at"),
         F.max(F.when(F.col("_changed"), F.col("_o"))).alias("f_stamp"),
     )
-    alive = rem.join(removal, "id", "left_anti").join(finals, "id", "left")
+    # One small table of per-row effects, so the table is joined only once.
+    effects = removal.join(finals, "id", "full_outer")
+    alive = rem.join(effects, "id", "left").filter(F.col("_rm").isNull())
 
     def pick(name: str) -> Column:
         f = F.col(f"f_{name}")
