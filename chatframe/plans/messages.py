@@ -158,3 +158,17 @@ def daily_active_chats_approx(spark: SparkSession, root: str, lg_k: int = 16) ->
         .cast("double")
         .alias("chats_estimate")
     )
+
+
+LATENESS_SECONDS = 3600
+
+
+def late_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Updates whose first delivery came more than an hour after the event:
+    the ones a stream with one hour of allowed lateness leaves out. One row
+    per update with its bot, event time, first arrival and lateness."""
+    msgs = decoded_messages(spark, root).filter((F.col("status") == "ok") & F.col("ts").isNotNull())
+    lateness = F.unix_micros("received_at") - F.unix_micros("ts")
+    return msgs.select(
+        "update_id", "bot", "ts", "received_at", (lateness / 1_000_000).alias("lateness_seconds")
+    ).filter(F.col("lateness_seconds") > LATENESS_SECONDS)

@@ -199,6 +199,7 @@ def test_iso_fraction(spark):
 
 
 def test_import_rejects(spark):
+    # Made-up backup lines; most are deliberately broken for this test.
     lines = [
         (1, ' {"id": 1, "chat_id": 2, "text": "a", "completed": false, "created_at": "2025-10-18 05:20:56+00:00"}\n'),
         (2, '{"id": 1, "colour": "red"}'),
