@@ -203,12 +203,11 @@ def replay_edits(
     def part(df: DataFrame, semi: bool) -> DataFrame:
         return df.join(edited, "matrix_id", "left_semi" if semi else "left_anti")
 
-    n = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind_order = F.when(F.col("kind") == "choice", 0).when(F.col("kind") == "criterion", 1)
     kind_order = kind_order.when(F.col("kind") == "cell", 2).otherwise(3)
     folded = (
         _long_form(part(choices, True), part(criteria, True), part(cells, True), actions)
-        .repartition(n, "matrix_id")
+        .repartition("matrix_id")
         .sortWithinPartitions("matrix_id", kind_order, "seq")
         .mapInPandas(fold_partitions, OUT_SCHEMA)
     )
