@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframe.functions.text import leading_int, parse_integer, strip_ws
+from chatframe.functions.text import leading_int
 
 # Medals for places 1, 2 and 3, and the mark for every later place.
 GOLD, SILVER, BRONZE, CHART = "\U0001F947", "\U0001F948", "\U0001F949", "\U0001F4CA"
@@ -271,45 +271,25 @@ def add_criteria(
 def move_choices(choices: DataFrame, moves: DataFrame) -> DataFrame:
     """Apply ``move_choice`` actions per matrix in seq order.
 
-    The slot order is folded JVM-side with ``aggregate`` over the matrix's
-    sorted moves: 'up' swaps a position with the one before, 'down' with the
-    one after; out-of-range or unreadable positions do nothing.
+    'up' swaps a position with the one before, 'down' with the one after;
+    out-of-range or unreadable positions do nothing. The swaps are folded
+    by the streaming per-matrix fold, which holds only one matrix's choice
+    list at a time however long its move log is.
     """
-    _, pos = parse_integer(strip_ws("value"))
-    m = moves.filter(F.col("action") == "move_choice").select(
-        "matrix_id", F.struct("seq", F.col("direction").alias("d"), pos.alias("p")).alias("mv")
-    )
-    plans = m.groupBy("matrix_id").agg(F.array_sort(F.collect_list("mv")).alias("_moves"))
-    sizes = choices.groupBy("matrix_id").agg(F.count("*").cast("long").alias("_n"))
-    start = F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)
-
-    def step(order: Column, mv: Column) -> Column:
-        p, n = mv["p"], F.size(order)
-        a = F.when((mv["d"] == "up") & (p >= 1) & (p < n), p - 1).when(
-            (mv["d"] == "down") & (p >= 0) & (p + 1 < n), p
-        )
-        return F.when(a.isNull(), order).otherwise(
-            F.transform(
-                order,
-                lambda x, i: F.when(i == a, order[a + 1]).when(i == a + 1, order[a]).otherwise(x),
-            )
-        )
+    from chatframe.operators.matrix_replay import replay_edits, split_state
 
-    folded = sizes.join(plans, "matrix_id").select(
-        "matrix_id", F.aggregate("_moves", start, step).alias("_order")
-    )
-    slots = folded.select(
-        "matrix_id", F.posexplode("_order").alias("_new", "_old")
+    m = moves.filter(F.col("action") == "move_choice").select(
+        "matrix_id", "seq", "action",
+        F.lit(None).cast("string").alias("choice_id"), F.lit(None).cast("string").alias("criterion_id"),
+        "direction", "value",
     )
-    moved = choices.join(
-        slots, (choices["matrix_id"] == slots["matrix_id"]) & (choices["position"] == slots["_old"]), "left"
-    ).drop(slots["matrix_id"])
-    return moved.select(
-        "matrix_id",
-        F.coalesce(F.col("_new"), F.col("position")).cast("int").alias("position"),
-        "choice_id",
-        "name",
+    spark = choices.sparkSession
+    no_criteria = spark.createDataFrame([], "matrix_id long, criterion_id string, name string, position int")
+    no_cells = spark.createDataFrame(
+        [], "matrix_id long, choice_id string, criterion_id string, grade int, notes string"
     )
+    moved, _, _ = split_state(replay_edits(choices, no_criteria, no_cells, m))
+    return moved.select("matrix_id", "position", "choice_id", "name")
 
 
 def _delete_entries(
