@@ -135,18 +135,20 @@ def search_reminders(rem: DataFrame, requests: DataFrame, limit: int = 10) -> Da
     A reminder of the requester's chat matches when its text is like
     ``'%' + term + '%'`` ignoring case, so ``%`` and ``_`` in a term are
     wildcards. Matches are numbered newest first; ``limit`` per request
-    (0: all).
+    (0: all). Each distinct (chat, pattern) is matched and ranked once and
+    its top rows are shared by every request that asked for it.
     """
-    req = requests.select(
-        "update_id", F.col("chat_id").alias("_chat"), like_pattern("term").alias("_pattern")
-    )
+    req = requests.select("update_id", "chat_id", like_pattern("term").alias("_pattern"))
+    asked = req.select(F.col("chat_id").alias("_chat"), "_pattern").distinct()
     cand = rem.select("chat_id", "id", "created_at", "text")
     hits = cand.join(
-        req, (cand["chat_id"] == req["_chat"]) & F.ilike(cand["text"], req["_pattern"]), "inner"
-    ).drop("_chat", "_pattern")
-    w = Window.partitionBy("update_id").orderBy(*newest_first())
+        asked, (cand["chat_id"] == asked["_chat"]) & F.ilike(cand["text"], asked["_pattern"]), "inner"
+    ).drop("_chat")
+    w = Window.partitionBy("chat_id", "_pattern").orderBy(*newest_first())
     numbered = hits.withColumn("n", F.row_number().over(w))
-    return numbered.filter(F.col("n") <= limit) if limit > 0 else numbered
+    if limit > 0:
+        numbered = numbered.filter(F.col("n") <= limit)
+    return req.join(numbered, ["chat_id", "_pattern"]).drop("_pattern")
 
 
 def split_digests(texts: DataFrame, key: str = "id", width: int = 4000) -> DataFrame:
