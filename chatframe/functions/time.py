@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +39,26 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_format(ts: Column | str, pattern: str) -> Column:
-    """``date_format`` of an instant as UTC wall-clock time, whatever the
-    session time zone is."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    """UTC wall-clock text of an instant, whatever the session time zone is.
+
+    Built from microsecond arithmetic (whole days give the date, the rest
+    the time of day), so no local-time round trip and no daylight-saving
+    ambiguity. ``pattern`` may use ``yyyy-MM-dd``, ``HH``, ``mm``, ``ss``
+    and quoted literals such as ``'T'``.
+    """
+    micros = F.unix_micros(_col(ts))
+    days = F.floor(micros / MICROS["day"]).cast("long")
+    seconds = F.floor((micros - days * MICROS["day"]) / MICROS["second"]).cast("long")
+    fields = {
+        "yyyy-MM-dd": F.date_from_unix_date(days.cast("int")).cast("string"),
+        "HH": F.lpad(F.floor(seconds / 3600).cast("string"), 2, "0"),
+        "mm": F.lpad(F.floor(F.pmod(seconds, F.lit(3600)) / 60).cast("string"), 2, "0"),
+        "ss": F.lpad(F.pmod(seconds, F.lit(60)).cast("string"), 2, "0"),
+    }
+    pieces = []
+    for token in re.findall(r"yyyy-MM-dd|HH|mm|ss|'[^']*'|.", pattern):
+        if token in fields:
+            pieces.append(fields[token])
+        else:
+            pieces.append(F.lit(token.strip("'")))
+    return F.when(micros.isNotNull(), F.concat(*pieces))

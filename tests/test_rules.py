@@ -267,3 +267,16 @@ def test_digest_and_list_parts(spark, small_reminders):
     assert digests[42] == Y.LIST_EMPTY["active"] and digests[43] == digests[40]
     parts = Y.list_replies(small_reminders, req).collect()
     assert sorted((r["update_id"], r["part"]) for r in parts) == [(40, 1), (41, 1), (42, 1), (43, 1)]
+
+
+def test_utc_text_ignores_session_zone(spark):
+    # An instant inside a daylight-saving fall-back hour of the session zone.
+    t = dt.datetime(2025, 11, 2, 4, 25, 24, 686774, tzinfo=UTC)
+    df = spark.createDataFrame([(t,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+        got = df.select(iso_timestamp("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "2025-11-02T04:25:24.686774+00:00"
