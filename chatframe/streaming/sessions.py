@@ -108,7 +108,7 @@ class SessionStream:
         pending = _only(spark, self.path("pending"), PENDING_SCHEMA, prev)
         carry = _only(spark, self.path("carry"), CARRY_SCHEMA, prev)
         mark = _only(spark, self.path("marks"), MARK_SCHEMA, prev).first()
-        return pending, carry, mark["max_received"]
+        return pending, carry, mark["max_received_us"]
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -116,7 +116,7 @@ class SessionStream:
         mine = batch.filter(F.col("bot") == "expense")
         fresh = fresh_updates(mine, seen_ids(spark, self.path("seen"), mine, batch_id))
         decoded = parse_payloads(fresh).cache()
-        arrived = decoded.agg(F.max("received_at")).first()[0]
+        arrived = decoded.agg(F.max(F.unix_micros("received_at"))).first()[0]
         known_times = [t for t in (max_received, arrived) if t is not None]
         max_received = max(known_times) if known_times else None
         write_batch(late_rows(decoded, self.lateness), self.path("late"), batch_id)
@@ -126,9 +126,10 @@ class SessionStream:
             watermark = None
             ready, waiting = buffer.limit(0), buffer
         else:
-            watermark = max_received - self.lateness
-            ready = buffer.filter(F.col("ts") < F.lit(watermark))
-            waiting = buffer.filter(F.col("ts") >= F.lit(watermark))
+            # Watermark in microseconds: no timestamp round trip through Python.
+            watermark = max_received - int(self.lateness.total_seconds() * 1_000_000)
+            ready = buffer.filter(F.unix_micros("ts") < F.lit(watermark))
+            waiting = buffer.filter(F.unix_micros("ts") >= F.lit(watermark))
         txns, new_carry = self.fold(ready, carry, watermark)
         write_batch(txns, self.path("transactions"), batch_id)
         write_batch(E.ledger_lines(txns).select(*LEDGER_SCHEMA.fieldNames()), self.path("ledger"), batch_id)
@@ -161,7 +162,7 @@ class SessionStream:
         new_carry = untouched.unionByName(held.select(*CARRY_SCHEMA.fieldNames()))
         if watermark is not None:
             sweep_us = (F.floor(F.col("expires_us") / S.MICROS_PER_MINUTE) + 1) * S.MICROS_PER_MINUTE
-            new_carry = new_carry.filter(sweep_us > F.unix_micros(F.lit(watermark)))
+            new_carry = new_carry.filter(sweep_us > F.lit(watermark))
         return txns, new_carry
 
     def last_batch(self, spark: SparkSession) -> int | None:
