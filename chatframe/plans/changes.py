@@ -88,12 +88,6 @@ def purge_chats(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def replayed_table(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    rem = reminders(spark, root)
-    mark = high_water_mark(rem)
-    cmds = accepted_commands(spark, root, REPLAYED)
-    return C.replay_reminders(rem, cmds, mark), mark
-
 
 def replay_reminders(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)

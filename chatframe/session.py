@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +42,3 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return path.rstrip("/")
-
-
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` below the shared folder."""
-    return f"{shared_dir(spark)}/chatframe/{job}/run-{uuid.uuid4().hex[:12]}"

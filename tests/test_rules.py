@@ -280,3 +280,15 @@ def test_utc_text_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == "2025-11-02T04:25:24.686774+00:00"
+
+
+def test_snapshot_keeps_high_water_mark(spark, small_reminders, tmp_path):
+    from chatframe.sources.snapshots import read_high_water_mark, read_snapshot, write_snapshot
+
+    target = str(tmp_path / "snapshots")
+    kept = small_reminders.filter("id != 4")
+    assert write_snapshot(kept, target, 1, high_water_mark=4).count() == 3
+    assert write_snapshot(kept, target, 1, high_water_mark=4).count() == 3
+    assert read_high_water_mark(spark, target, 1) == 4
+    write_snapshot(small_reminders, target, 2)
+    assert read_snapshot(spark, target, 1).count() == 3 and read_high_water_mark(spark, target, 2) == 4
