@@ -452,10 +452,23 @@ def apply_changes(rem: DataFrame, changes: DataFrame) -> DataFrame:
             F.lit(True).alias("_purge"),
         )
     )
-    later = Window.partitionBy("chat_id").orderBy(F.col("_o").desc()).rowsBetween(
+    # Next purge after each move, per chat: within (chat, hour) windows plus a
+    # suffix minimum over per-hour summaries, so no chat is sorted in one task.
+    purge_o = F.when(F.col("_purge"), F.col("_o"))
+    marks = marks.withColumn("_hour", floor_to(F.col("_o.t"), "hour"))
+    inner = Window.partitionBy("chat_id", "_hour").orderBy(F.col("_o").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    marks = marks.withColumn("_next", F.min(F.when(F.col("_purge"), F.col("_o"))).over(later))
+    marks = marks.withColumn("_local", F.min(purge_o).over(inner))
+    hours = marks.groupBy("chat_id", "_hour").agg(F.min(purge_o).alias("_hmin"))
+    hours = hours.withColumn(
+        "_after",
+        F.min("_hmin").over(
+            Window.partitionBy("chat_id").orderBy(F.col("_hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    marks = marks.join(hours.select("chat_id", "_hour", "_after"), ["chat_id", "_hour"])
+    marks = marks.withColumn("_next", F.least("_local", "_after"))
     moved = marks.filter(~F.col("_purge")).select(
         "id",
         F.when(

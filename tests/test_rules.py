@@ -292,3 +292,23 @@ def test_snapshot_keeps_high_water_mark(spark, small_reminders, tmp_path):
     assert read_high_water_mark(spark, target, 1) == 4
     write_snapshot(small_reminders, target, 2)
     assert read_snapshot(spark, target, 1).count() == 3 and read_high_water_mark(spark, target, 2) == 4
+
+
+def test_change_log_follows_ownership_moves(spark, small_reminders):
+    changes = spark.createDataFrame(
+        [
+            (1, at(10), "update", 1, None, "chat_id", "2"),  # row 1 moves to chat 2
+            (2, at(11), "purge", None, 1, None, None),  # chat 1 loses rows 2 and 3, not row 1
+            (3, at(12), "update", 1, None, "text", "Buy oat milk"),
+            (4, at(13), "purge", None, 2, None, None),  # chat 2 loses rows 1 and 4
+            (5, at(14), "update", 4, None, "text", "too late"),
+        ],
+        "change_id long, changed_at timestamp, action string, reminder_id long, chat_id long, "
+        "field string, value string",
+    )
+    assert C.apply_changes(small_reminders, changes).count() == 0
+    partial = changes.filter("change_id <= 3")
+    rows = {r["id"]: r for r in C.apply_changes(small_reminders, partial).collect()}
+    assert set(rows) == {1, 4}
+    assert rows[1]["chat_id"] == 2 and rows[1]["text"] == "Buy oat milk"
+    assert rows[1]["updated_at"].replace(tzinfo=UTC) == at(12)
