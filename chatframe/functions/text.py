@@ -88,11 +88,22 @@ def like_pattern(term: Column | str) -> Column:
     return F.regexp_replace(raw, r"(\\[\\%_])|\\", "$1")
 
 
+# White space a browser's parseInt skips: tab, line feed, vertical tab, form
+# feed, carriage return, space, no-break space, the other space separators
+# (U+1680, U+2000..U+200A, U+202F, U+205F, U+3000), line and paragraph
+# separators (U+2028, U+2029) and the byte-order mark (U+FEFF).
+BROWSER_WS = (
+    "\t\n\x0b\x0c\r \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
+LEADING_INT_PATTERN = "\\A[" + BROWSER_WS + "]*([+-]?[0-9]+)"
+
+
 def leading_int(c: Column | str) -> Column:
     """``parseInt`` of browser input: skip leading white space, optional sign,
     then ASCII digits up to the first other character; null without digits.
     Out-of-range values become null."""
-    digits = F.regexp_extract(col_of(c), r"(?U)\A\s*([+-]?[0-9]+)", 1)
+    digits = F.regexp_extract(col_of(c), LEADING_INT_PATTERN, 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

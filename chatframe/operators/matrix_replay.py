@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatframe.functions.text import BROWSER_WS
 from chatframe.operators.matrix import CELL_KEY, DEFAULT_GRADE
 
 # The pandas functions below run on executors; ship them with their module
@@ -35,7 +36,7 @@ OUT_SCHEMA = (
     "name string, grade int, notes string"
 )
 
-_LEADING_INT = re.compile(r"\s*([+-]?[0-9]+)")
+_LEADING_INT = re.compile("[" + BROWSER_WS + "]*([+-]?[0-9]+)")
 _INT32 = (-(2**31), 2**31 - 1)
 
 

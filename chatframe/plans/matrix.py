@@ -161,7 +161,7 @@ SELECT coalesce(c.matrix_id, e.matrix_id) AS matrix_id,
        coalesce(c.choice_id, e.choice_id) AS choice_id,
        coalesce(c.criterion_id, e.criterion_id) AS criterion_id,
        CASE WHEN e.g IS NOT NULL THEN TRY_CAST(regexp_extract(e.g.v,
-              '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*([+-]?[0-9]+)', 1)
+              '^[\t\n\x0b\x0c\r \x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{feff}]*([+-]?[0-9]+)', 1)
               AS INTEGER)
             ELSE c.grade END AS grade,
        CASE WHEN e.nt IS NOT NULL THEN e.nt.v ELSE c.notes END AS notes

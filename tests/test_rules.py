@@ -312,3 +312,16 @@ def test_change_log_follows_ownership_moves(spark, small_reminders):
     assert set(rows) == {1, 4}
     assert rows[1]["chat_id"] == 2 and rows[1]["text"] == "Buy oat milk"
     assert rows[1]["updated_at"].replace(tzinfo=UTC) == at(12)
+
+
+@pytest.mark.parametrize(
+    "text,value",
+    [("7", 7), ("08", 8), ("3.7", 3), ("5e1", 5), ("abc", None), ("", None), (" 9", 9),
+     ("　-4", -4), ("﻿6", 6), ("\x1c7", None), ("99999999999", None)],
+)
+def test_grade_text(spark, text, value):
+    from chatframe.functions.text import leading_int
+    from chatframe.operators.matrix_replay import leading_int as fold_leading_int
+
+    got = spark.createDataFrame([(text,)], "v string").select(leading_int("v").alias("g")).first()["g"]
+    assert got == value and fold_leading_int(text) == value
