@@ -172,3 +172,22 @@ def late_updates(spark: SparkSession, root: str) -> DataFrame:
     return msgs.select(
         "update_id", "bot", "ts", "received_at", (lateness / 1_000_000).alias("lateness_seconds")
     ).filter(F.col("lateness_seconds") > LATENESS_SECONDS)
+
+
+def redelivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per bot: distinct updates, how many were delivered more than once,
+    the extra copies, and the longest time from an update's first delivery
+    to its last (seconds; null when nothing was redelivered). Tells how long
+    a stream must remember update ids to drop every redelivery."""
+    raw = read_table(spark, root, "updates")
+    per_update = raw.groupBy("bot", "update_id").agg(
+        F.count("*").alias("_n"),
+        ((F.unix_micros(F.max("received_at")) - F.unix_micros(F.min("received_at"))) / 1_000_000).alias("_gap"),
+    )
+    again = F.col("_n") > 1
+    return per_update.groupBy("bot").agg(
+        F.count("*").alias("updates"),
+        F.count_if(again).alias("redelivered"),
+        F.sum(F.col("_n") - 1).cast("long").alias("extra_copies"),
+        F.max(F.when(again, F.col("_gap"))).alias("max_gap_seconds"),
+    )
