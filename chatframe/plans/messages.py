@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframe.functions.time import utc_date
+from chatframe.functions.time import floor_to, utc_date
 from chatframe.operators import messages as M
 from chatframe.sources.tables import read_table
 from chatframe.sources.updates import MESSAGE_COLUMNS
@@ -191,3 +191,22 @@ def redelivery_gaps(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("_n") - 1).cast("long").alias("extra_copies"),
         F.max(F.when(again, F.col("_gap"))).alias("max_gap_seconds"),
     )
+
+
+def chat_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per bot and UTC hour of the event time: decodable messages, distinct
+    chats, and the messages of the busiest chat in that hour, to watch how
+    much of the traffic one chat carries over time. Counts are exact: chats
+    are counted after a per-(bot, hour, chat) aggregation that combines on
+    the map side."""
+    msgs = decoded_messages(spark, root).filter(
+        (F.col("status") == "ok") & F.col("chat_id").isNotNull() & F.col("ts").isNotNull()
+    )
+    per_chat = msgs.groupBy("bot", floor_to("ts", "hour").alias("hour"), "chat_id").agg(
+        F.count("*").alias("_n")
+    )
+    return per_chat.groupBy("bot", "hour").agg(
+        F.sum("_n").cast("long").alias("messages"),
+        F.count("*").alias("chats"),
+        F.max("_n").alias("top_chat_messages"),
+    )
