@@ -11,7 +11,7 @@ rows are judged alike, each on its own; an empty table gives an empty ledger.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -120,9 +120,9 @@ def measure(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {MEASURES}")
 
 
-def failures() -> list:
-    """The condition of each rule of ``RULES`` on the measurements."""
-    c = F.col
+def failures(c: Callable) -> list:
+    """The condition of each rule of ``RULES``; ``c`` gives a measurement by
+    name, as a column or as an array."""
     enough = c("n_words") > 0
     return [
         c("n_words") < 50,
@@ -139,7 +139,7 @@ def failures() -> list:
 def quality_ledger(documents: DataFrame) -> DataFrame:
     """Measurements and ``fail_bits`` (bit ``i`` set: ``RULES[i]`` failed)."""
     bits = F.lit(0).cast("long")
-    for i, failed in enumerate(failures()):
+    for i, failed in enumerate(failures(F.col)):
         bits = bits.bitwiseOR(F.when(failed, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
     return measure(documents).withColumn("fail_bits", bits)
 
@@ -153,6 +153,18 @@ def passes(policy: str):
     return F.col("fail_bits").bitwiseAND(F.lit(policy_mask(policy)).cast("long")) == 0
 
 
+def keep_passing(documents: DataFrame, policy: str) -> DataFrame:
+    """The documents that pass a policy, all columns unchanged."""
+    enforced = [RULES.index(rule) for rule in POLICIES[policy]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            failed = failures(measure_texts(batch.column("text")).__getitem__)
+            yield batch.filter(pa.array(~np.any([failed[k] for k in enforced], axis=0)))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """For each rule of a policy: the documents that fail it, and those that
     only this rule rejects and that would stay without it."""

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframe.llm import agenda, interpolation, licenses, personal_data, prefix_counts, quality, token_store, toxicity
+from chatframe.llm import agenda, decontaminate, interpolation, licenses, near_duplicates, personal_data, prefix_counts, quality, token_store, toxicity
 from chatframe.session import shared_dir
 
 
@@ -113,3 +113,13 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each benchmark item found in a document."""
+    return decontaminate.benchmark_leaks(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class, links and copies of every document."""
+    return near_duplicates.near_duplicates(_read(spark, root, "documents"))
