@@ -164,14 +164,14 @@ def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.nda
     while low < first[-1]:
         high = max(low + 1, int(np.searchsorted(edges, edges[low] + WORDS_AT_ONCE, side="right")) - 1)
         upto = min(high + 1, int(first[-1]))  # one more chunk completes the last window
-        own = slice(edges[low], edges[upto])
         sums = np.zeros((upto - low, space.axes.shape[1]), np.float32)
         length = np.zeros(upto - low, np.float32)
-        filled = np.flatnonzero(np.diff(edges[low : upto + 1]))
-        if len(filled):
-            starts = edges[low:upto][filled] - edges[low]
-            sums[filled] = np.add.reduceat(space.axes[term[own]], starts)
-            length[filled] = np.add.reduceat(space.weights[term[own]] ** 2, starts)
+        sizes, starts = np.diff(edges[low : upto + 1]), edges[low:upto]
+        for k in range(int(sizes.max(initial=0))):  # every chunk's k-th term at once
+            rows = np.flatnonzero(sizes > k)
+            terms = term[starts[rows] + k]
+            sums[rows] += space.axes[terms]
+            length[rows] += space.weights[terms] ** 2
         joined = np.flatnonzero(~last[low : upto - 1])  # chunks with a next one in their text
         sums[joined] += sums[joined + 1]
         length[joined] += length[joined + 1]

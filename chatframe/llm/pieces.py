@@ -8,6 +8,7 @@ once in a Python worker and looked up afterwards, with numpy for whole batches.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -48,7 +49,7 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
 class Memo:
     """Integer arrays by 64-bit key, kept as flat numpy arrays.
 
-    ``make`` gets the byte strings of new pieces and returns an array for
+    ``make`` gets the byte strings of new pieces and returns a list for
     each. Beyond ``most`` keys the memo starts afresh, so its memory is
     bounded whatever the corpus holds.
     """
@@ -76,7 +77,7 @@ class Memo:
             self.begins = np.append(self.begins, len(self.values) + np.cumsum(sizes) - sizes)
             slots = len(self.sizes) + np.arange(len(made))
             self.sizes = np.append(self.sizes, sizes)
-            self.values = np.append(self.values, np.concatenate([np.asarray(x, self.dtype) for x in made]))
+            self.values = np.append(self.values, np.fromiter(chain.from_iterable(made), self.dtype, int(sizes.sum())))
             self.keys, self.slots = np.insert(self.keys, place[new], own[new]), np.insert(self.slots, place[new], slots)
             place = np.searchsorted(self.keys, own)
         return self.slots[place][at] if len(own) else np.zeros(0, np.int64)

@@ -33,6 +33,14 @@ RARE_SPACE = [chr(c) for c in range(28, 0x3001) if chr(c).isspace() and c != 32]
 GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 
 
+#: Prefixes up to this length are kept, as many words begin alike.
+SHARED = 12
+#: The alphabet of byte-level vocabularies: visible bytes are their own Latin-1
+#: characters, the others follow from 256 on.
+_SEEN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SYMBOLS = {b: b for b in _SEEN} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_SEEN)))}
+
+
 class PrefixTable:
     """Counts of all prefixes of a string under one byte-level tokenizer."""
 
@@ -44,6 +52,7 @@ class PrefixTable:
         self.longest = max(map(len, self.vocabulary))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.adjacent: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, tuple[int, str]] = {}  # count and last token by prefix
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether encoding both together keeps the border between them."""
@@ -56,14 +65,23 @@ class PrefixTable:
 
     def word(self, symbols: str) -> list[int]:
         """Counts after each byte of a word, given in the vocabulary's alphabet."""
-        counts, last = [0], [""]
+        counts, last, vocabulary, adjacent, known = [0], [""], self.vocabulary, self.adjacent, self.known
+        if len(known) > 1_000_000:
+            known.clear()
         for end in range(1, len(symbols) + 1):
-            for begin in range(max(0, end - self.longest), end):
-                token = symbols[begin:end]
-                if token in self.vocabulary and (not begin or self.may_follow(last[begin], token)):
-                    break
-            counts.append(counts[begin] + 1)
-            last.append(token)
+            state = known.get(symbols[:end]) if end <= SHARED else None
+            if state is None:
+                for begin in range(max(0, end - self.longest), end):
+                    token = symbols[begin:end]
+                    if token in vocabulary:
+                        fits = not begin or adjacent.get((last[begin], token))
+                        if fits or fits is None and self.may_follow(last[begin], token):
+                            break
+                state = counts[begin] + 1, token
+                if end <= SHARED:
+                    known[symbols[:end]] = state
+            counts.append(state[0])
+            last.append(state[1])
         return counts[1:]
 
     def counts(self, text: str) -> np.ndarray:
@@ -87,8 +105,16 @@ class PrefixTable:
             counts[begin:end] = (counts[begin - 1] if begin else 0) + np.array(self.word(symbols))[sizes - 1]
         return counts
 
-    def steps(self, text: str) -> np.ndarray:
-        return np.diff(self.counts(text), prepend=0) if text else np.zeros(0, np.int64)
+    def steps(self, piece: bytes) -> list[int]:
+        """How the count changes with each character of a piece."""
+        text = piece.decode()
+        if (text[1:] if text[:1] == " " else text).isalpha():  # most pieces are one plain word
+            counts = self.word(piece.decode("latin-1").translate(SYMBOLS))
+            if len(counts) > len(text):
+                counts = [n for n, after in zip(counts, piece[1:] + b" ") if after & 0xC0 != 0x80]
+        else:
+            counts = self.counts(text).tolist()
+        return [n - before for before, n in zip([0, *counts], counts)]
 
 
 _memos: dict[str, tuple[PrefixTable, Memo]] = {}
@@ -97,7 +123,7 @@ _memos: dict[str, tuple[PrefixTable, Memo]] = {}
 def _table(path: str) -> tuple[PrefixTable, Memo]:
     if path not in _memos:
         table = PrefixTable(path)
-        _memos[path] = table, Memo(lambda words: [table.steps(w.decode()) for w in words], np.int16)
+        _memos[path] = table, Memo(lambda pieces: [table.steps(p) for p in pieces], np.int16)
     return _memos[path]
 
 
