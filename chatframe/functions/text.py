@@ -107,19 +107,51 @@ def leading_int(c: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
-_TWO_62 = float(2**62)
+_LIMB = 10**8
+
+
+def _div(value: Column, by: int) -> Column:
+    """Whole-number division of non-negative longs."""
+    return F.call_function("div", value, F.lit(by).cast("long"))
+
+
+def _times(limbs: Column, factor: Column) -> Column:
+    """A number in limbs of eight digits, lowest first, times a factor below 2**30."""
+
+    def step(done: Column, limb: Column) -> Column:
+        value = limb * factor + done["carry"]
+        return F.struct(
+            _div(value, _LIMB).alias("carry"),
+            F.concat(done["limbs"], F.array(value % _LIMB)).alias("limbs"),
+        )
+
+    start = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<bigint>").alias("limbs"))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["limbs"], F.array(done["carry"] % _LIMB, _div(done["carry"], _LIMB)))
+
+    return F.aggregate(limbs, start, step, finish)
 
 
 def _exact_integral_text(x: Column) -> Column:
-    """Exact decimal text of an integral double below 1e38 in magnitude."""
+    """Exact decimal text of an integral double of any size from 2**53 up.
+
+    The double is an integer below 2**62 times a power of two; the powers are
+    multiplied in, 2**29 at a time.
+    """
     ax = F.abs(x)
-    hi = F.floor(ax / F.lit(_TWO_62)).cast("bigint")
-    lo = (ax - hi.cast("double") * F.lit(_TWO_62)).cast("bigint")
-    exact = hi.cast("decimal(38,0)") * F.lit(2**62).cast("decimal(38,0)") + lo.cast(
-        "decimal(38,0)"
+    power = F.greatest(F.lit(0), F.floor(F.log2(ax)).cast("int") - 60)
+    # Two exact divisions, as one power of two may be too large for a double.
+    half = F.floor(power / 2).cast("int")
+    whole = (ax / F.pow(F.lit(2.0), half) / F.pow(F.lit(2.0), power - half)).cast("bigint")
+    limbs = F.array(whole % _LIMB, _div(whole, _LIMB) % _LIMB, _div(whole, _LIMB * _LIMB))
+    steps = F.transform(
+        F.sequence(F.lit(0), F.floor(power / 29).cast("int")),
+        lambda k: F.pow(F.lit(2.0), F.least(F.lit(29), power - k * 29)).cast("long"),
     )
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, exact.cast("string"))
+    limbs = F.aggregate(steps, limbs, _times)
+    digits = F.array_join(F.reverse(F.transform(limbs, lambda n: F.lpad(n.cast("string"), 8, "0"))), "")
+    return F.concat(F.when(x < 0, "-").otherwise(""), F.regexp_replace(digits, "^0+(?=[0-9])", ""))
 
 
 def fixed_point(x: Column | str, decimals: int) -> Column:
@@ -129,12 +161,8 @@ def fixed_point(x: Column | str, decimals: int) -> Column:
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
     small = F.call_function("format_number", x, F.lit(pattern))
     big = F.concat(_exact_integral_text(x), F.lit("." + "0" * decimals if decimals else ""))
-    return (
-        F.when(x.isNull(), None)
-        .when(F.abs(x) < F.lit(float(2**53)), small)
-        .when(F.abs(x) < F.lit(1e38), big)
-        .otherwise(small)
-    )
+    finite = F.abs(x) <= F.lit(1.7976931348623157e308)
+    return F.when(x.isNull(), None).when(finite & (F.abs(x) >= F.lit(float(2**53))), big).otherwise(small)
 
 
 def iso_timestamp(ts: Column | str) -> Column:

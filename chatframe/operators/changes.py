@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframe.functions.time import floor_to
-from chatframe.functions.text import parse_integer
+from chatframe.functions.text import fixed_point, parse_integer
 from chatframe.operators.common import checked_broadcast
 from chatframe.operators.ordinals import bucketed_ordinal
 from chatframe.sources.records import ISO_DATETIME
@@ -278,7 +278,7 @@ def replay_parts(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> dict[
         .join(first_delete.select("id", "_deleted"), "id", "left")
         .filter(F.col("_deleted").isNull() | (F.col("_o") < F.col("_deleted")))
         .groupBy("id")
-        .agg(F.max("_o").alias("_last"))
+        .agg(F.max("_o").alias("_last"), F.min("_o").alias("_first"))
     )
     return {"rows": rows, "born": born, "deletes": first_delete, "completions": completions}
 
@@ -311,9 +311,11 @@ def replay_outcomes(parts: dict[str, DataFrame], cmds: DataFrame) -> DataFrame:
     )
 
 
-def replay_reminders(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> DataFrame:
+def replay_reminders(
+    rem: DataFrame, cmds: DataFrame, high_water_mark: int, parts: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The table after applying the command log one command at a time."""
-    parts = replay_parts(rem, cmds, high_water_mark)
+    parts = parts or replay_parts(rem, cmds, high_water_mark)
     # One small table of per-row effects, so the table is joined only once.
     effects = parts["deletes"].select("id", "_deleted").join(parts["completions"], "id", "full_outer")
     joined = parts["rows"].join(effects, "id", "left").filter(F.col("_deleted").isNull())
@@ -327,14 +329,59 @@ def replay_reminders(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> D
     ).select(*REMINDER_COLUMNS)
 
 
-def running_totals(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> DataFrame:
+def stats_at_message(rem: DataFrame, parts: dict[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """For each request (``update_id, ts, chat_id``), the chat's reminder
+    counts after all commands before it: stored rows plus a running sum of
+    what adds, completions and deletes changed."""
+    effects = parts["deletes"].select("id", "_deleted").join(parts["completions"], "id", "full_outer")
+    touched = effects.join(parts["rows"].select("id", "chat_id", F.col("completed").alias("_was")), "id")
+    finished = F.col("_first").isNotNull() & ~F.col("_was")
+
+    def event(df: DataFrame, order: Column, rows: Column, done: Column, update_id: Column) -> DataFrame:
+        return df.select(
+            "chat_id", update_id.cast("long").alias("update_id"), order["t"].alias("_t"), order["u"].alias("_u"),
+            rows.cast("long").alias("_rows"), done.cast("long").alias("_done"),
+        )
+
+    none, one, zero = F.lit(None), F.lit(1), F.lit(0)
+    events = (
+        event(parts["born"], _cmd_order(), one, zero, none)
+        .unionByName(event(touched.filter(finished), F.col("_first"), zero, one, none))
+        .unionByName(
+            event(
+                touched.filter(F.col("_deleted").isNotNull()), F.col("_deleted"), -one,
+                F.when(F.col("_was") | F.col("_first").isNotNull(), -1).otherwise(0), none,
+            )
+        )
+        .unionByName(event(requests, _cmd_order(), zero, zero, F.col("update_id")))
+    )
+    order, hour = [F.col("_t"), F.col("_u")], floor_to("_t", "hour")
+    summed = bucketed_running_sum(events, ["chat_id"], hour, order, "_rows", "_row_sum")
+    summed = bucketed_running_sum(summed, ["chat_id"], hour, order, "_done", "_done_sum")
+    base = rem.groupBy("chat_id").agg(F.count("*").alias("_base"), F.count_if("completed").alias("_base_done"))
+    total = F.coalesce("_base", F.lit(0)) + F.col("_row_sum")
+    done = F.coalesce("_base_done", F.lit(0)) + F.col("_done_sum")
+    rate = F.coalesce(F.try_divide("completed", "total") * 100.0, F.lit(0.0)).cast("double")
+    return (
+        summed.filter(F.col("update_id").isNotNull())
+        .join(base, "chat_id", "left")
+        .select("update_id", F.col("_t").alias("ts"), "chat_id", total.cast("long").alias("total"), done.cast("long").alias("completed"))
+        .withColumn("active", F.col("total") - F.col("completed"))
+        .withColumn("completion_rate", rate)
+        .withColumn("rate_text", fixed_point("completion_rate", 1))
+    )
+
+
+def running_totals(
+    rem: DataFrame, cmds: DataFrame, high_water_mark: int, parts: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """For each add, the chat's row count right after it: stored rows, plus
     earlier adds, minus earlier owned deletes, plus one.
 
     The running sum is taken per chat and hour and offset by per-chat
     prefix sums, so a hot chat's log is spread over many tasks.
     """
-    parts = replay_parts(rem, cmds, high_water_mark)
+    parts = parts or replay_parts(rem, cmds, high_water_mark)
     born = parts["born"].select(
         "update_id", "chat_id", "id", F.col("ts").alias("_t"), F.col("update_id").alias("_u"),
         F.lit(1).alias("_delta"),

@@ -104,6 +104,15 @@ def running_totals(spark: SparkSession, root: str) -> DataFrame:
     return C.running_totals(rem, cmds, high_water_mark(rem))
 
 
+def reminder_stats_at_message(spark: SparkSession, root: str) -> DataFrame:
+    """The chat's reminder counts at every statistics command, as they stood then."""
+    rem = reminders(spark, root)
+    validated = stage(validated_commands(spark, root), spark, "reminder_stats_at_message", root, "validated")
+    cmds = validated.filter((F.col("status") == "ok") & F.col("command").isin(REPLAYED))
+    parts = C.replay_parts(rem, cmds, high_water_mark(rem))
+    return C.stats_at_message(rem, parts, validated.filter(F.col("command") == "reminderstats"))
+
+
 def reminder_stats_after_replay(spark: SparkSession, root: str) -> DataFrame:
     table = replay_reminders(spark, root)
     return R.reminder_stats(table).select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatframe.operators.common import scalar
 from chatframe.session import shared_dir
+from chatframe.sources.runs import write_run
 from chatframe.sources.tables import read_table
 
 # Batch id of the snapshot a batch job writes after the stored one.
@@ -23,12 +24,10 @@ def job_target(spark: SparkSession, job: str, root: str) -> str:
     return f"{shared_dir(spark)}/chatframe/{job}/{digest}"
 
 
-def write_side(df: DataFrame, path: str) -> None:
-    """Write a side output for this run (replacing an earlier run's copy of
-    the same batch, so reruns never duplicate it)."""
-    df.withColumn("batch_id", F.lit(NEXT_BATCH).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(path)
+def write_side(df: DataFrame, path: str) -> DataFrame:
+    """Write a side output of this run, which replaces an earlier run's, and
+    return it read back."""
+    return write_run(df, path, NEXT_BATCH)
 
 
 def reminders(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +43,4 @@ def stage(df: DataFrame, spark: SparkSession, job: str, root: str, name: str) ->
     """Write an intermediate used several times by ``job`` once and read it
     back: later steps reuse it instead of recomputing its lineage, and a
     lost executor costs a re-read rather than a recomputation."""
-    path = f"{job_target(spark, job, root)}/stage/{name}"
-    write_side(df, path)
-    stored = spark.read.schema(df.schema.add("batch_id", "long")).parquet(path)
-    return stored.filter(F.col("batch_id") == NEXT_BATCH).drop("batch_id")
+    return write_side(df, f"{job_target(spark, job, root)}/stage/{name}")

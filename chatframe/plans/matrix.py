@@ -100,12 +100,7 @@ def replayed_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     """Final choices, criteria and cells after every matrix's edit log,
     written once and read back (the fold runs once per job)."""
     state = replay_edits(*_tables(spark, root), actions(spark, root))
-    target = job_target(spark, "matrix_edit_replay", root)
-    write_side(state, f"{target}/state")
-    stored = (
-        spark.read.parquet(f"{target}/state").filter(F.col("batch_id") == 1).drop("batch_id")
-    )
-    return split_state(stored)
+    return split_state(write_side(state, f"{job_target(spark, 'matrix_edit_replay', root)}/state"))
 
 
 def matrix_edit_replay(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,9 @@
-"""Idempotent snapshot storage for the reminder table.
+"""Snapshot storage for the reminder table.
 
-Each snapshot lives in its own partition folder ``batch_id=<n>`` under the
-target, next to a one-row record of the id high-water mark (the largest id
-ever issued, which a deleted last row must not lower). Writing uses
-dynamic partition overwrite, so rewriting a batch id (a retried stream
-batch or a rerun job) replaces exactly that batch and never duplicates it,
-while earlier snapshots stay readable. This is a plain Parquet layout; no
-table format is needed.
+Each snapshot is a batch of its own, next to a one-row record of the id
+high-water mark (the largest id ever issued, which a deleted last row must not
+lower). Writing a batch id again replaces exactly that batch, also when the new
+table is empty, while earlier snapshots stay readable.
 """
 
 from __future__ import annotations
@@ -15,50 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatframe.sources.runs import read_runs, write_run
 from chatframe.sources.tables import REMINDER_COLUMNS, REMINDERS
 
 MARK_SCHEMA = T.StructType(
     [
         T.StructField("high_water_mark", T.LongType()),
         T.StructField("rows", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def write_snapshot(
     df: DataFrame, target: str, batch_id: int, high_water_mark: int | None = None
 ) -> DataFrame:
     """Persist ``df`` as snapshot ``batch_id`` under ``target`` and return it
     read back. ``high_water_mark`` defaults to the largest id in ``df``."""
-    spark = df.sparkSession
-    rows = df.select(*REMINDER_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    _write_partition(rows, f"{target}/reminders")
-    snap = read_snapshot(spark, target, batch_id)
+    snap = write_run(df.select(*REMINDER_COLUMNS), f"{target}/reminders", batch_id)
     stats = snap.agg(F.max("id").alias("m"), F.count("*").alias("n")).first()
     mark = max(v for v in (high_water_mark, stats["m"], 0) if v is not None)
-    marks = spark.createDataFrame([(int(mark), int(stats["n"]), int(batch_id))], MARK_SCHEMA)
-    _write_partition(marks.coalesce(1), f"{target}/high_water_mark")
+    marks = df.sparkSession.createDataFrame([(int(mark), int(stats["n"]))], MARK_SCHEMA)
+    write_run(marks, f"{target}/high_water_mark", batch_id)
     return snap
 
 
 def read_snapshot(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-    """Snapshot ``batch_id``; the partition filter prunes other batches."""
-    schema = T.StructType(REMINDERS.fields + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(schema).parquet(f"{target}/reminders")
-    return df.filter(F.col("batch_id") == batch_id).select(*REMINDER_COLUMNS)
+    """Snapshot ``batch_id`` as last written."""
+    return read_runs(spark, f"{target}/reminders", REMINDERS, only=batch_id)
 
 
 def read_high_water_mark(spark: SparkSession, target: str, batch_id: int) -> int | None:
-    marks = spark.read.schema(MARK_SCHEMA).parquet(f"{target}/high_water_mark")
-    row = marks.filter(F.col("batch_id") == batch_id).select("high_water_mark").first()
-    return None if row is None else int(row[0])
+    row = read_runs(spark, f"{target}/high_water_mark", MARK_SCHEMA, only=batch_id).first()
+    return None if row is None else int(row["high_water_mark"])

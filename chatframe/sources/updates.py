@@ -1,14 +1,13 @@
 """Decode raw webhook deliveries into typed message rows.
 
-The payload is parsed once, with a declared schema, after collapsing
-redeliveries, so a bad payload becomes a ``corrupt`` row instead of a failed
-job. Only the fields the bots read are declared; the rest of the JSON is
+The payload is parsed once, with a declared schema, before redeliveries are
+collapsed; a bad payload becomes a ``corrupt`` row instead of a failed job. Only the fields the bots read are declared; the rest of the JSON is
 skipped by the parser.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +33,7 @@ MESSAGE = T.StructType(
     ]
 )
 
-PAYLOAD = T.StructType(
-    [
-        T.StructField("message", MESSAGE),
-        T.StructField("_corrupt", T.StringType()),
-    ]
-)
+PAYLOAD = T.StructType([T.StructField("message", MESSAGE)])
 
 MESSAGE_COLUMNS = [
     "update_id",
@@ -56,60 +50,58 @@ MESSAGE_COLUMNS = [
 
 
 def collapse_redeliveries(raw: DataFrame) -> DataFrame:
-    """One row per ``update_id`` with its earliest ``received_at``.
+    """One row per ``update_id`` with its earliest ``received_at``; copies
+    repeat ``bot`` and ``payload``."""
+    return raw.groupBy("update_id", "bot", "payload").agg(F.min("received_at").alias("received_at"))
 
-    A redelivery repeats ``bot`` and ``payload`` exactly, so any copy's
-    values serve; the aggregation is partial on the map side.
-    """
-    return raw.groupBy("update_id").agg(
-        F.min("received_at").alias("received_at"),
-        F.any_value("bot").alias("bot"),
-        F.any_value("payload").alias("payload"),
-    )
+
+def is_json(column: str) -> Column:
+    """Whether a text is one JSON value and nothing else. The parser stops
+    after the first value, so the text is read as a list, which must have one."""
+    listed = F.concat(F.lit("["), column, F.lit("]"))
+    return F.coalesce(F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1), F.lit(False))
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
     """Parse ``payload`` into the message columns and a ``status``.
 
-    ``corrupt``: the payload is not JSON at all; ``no_message``: valid JSON
-    without a message object (edits, callbacks); else ``ok``. Fields that are
-    absent or of another type are null, never errors.
+    ``corrupt``: the payload is not valid JSON from its first to its last
+    character; ``no_message``: valid JSON without a message object (edits,
+    callbacks); else ``ok``. Absent fields are null, and so are
+    those of another type, except that ``text`` takes any scalar as text. The payload is parsed in a generator, so filters on its
+    fields do not repeat the parser.
     """
-    parsed = F.from_json(
-        "payload", PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    j = rows.withColumn("_j", parsed)
-    corrupt = F.col("_j._corrupt").isNotNull() & F.try_parse_json("payload").isNull()
-    status = (
-        F.when(corrupt | F.col("_j").isNull(), F.lit("corrupt"))
-        .when(F.col("_j.message").isNull(), F.lit("no_message"))
-        .otherwise(F.lit("ok"))
-    )
-    j = j.withColumn("status", status)
-    ok = F.col("status") == "ok"
-    m = "_j.message"
+    message = F.from_json("payload", PAYLOAD, {"mode": "PERMISSIVE"})["message"]
+    parsed = F.struct(message.alias("m"), is_json("payload").alias("valid"))
+    j = rows.select("update_id", "received_at", "bot", F.inline(F.array(parsed)))
+    m, ok = F.col("m"), F.col("valid") & F.col("m").isNotNull()
     return j.select(
         "update_id",
         "received_at",
         "bot",
-        F.when(ok, F.timestamp_seconds(F.col(f"{m}.date"))).alias("ts"),
-        F.when(ok, F.col(f"{m}.chat.id")).alias("chat_id"),
-        F.when(ok, F.col(f"{m}.chat.type")).alias("chat_type"),
-        F.when(ok, F.col(f"{m}.type")).alias("message_type"),
-        F.when(ok, F.coalesce(F.col(f"{m}.text"), F.lit(""))).otherwise(F.lit("")).alias("text"),
-        F.when(ok, F.col(f"{m}.entities")).alias("entities"),
-        "status",
+        F.when(ok, F.timestamp_seconds(m["date"])).alias("ts"),
+        F.when(ok, m["chat"]["id"]).alias("chat_id"),
+        F.when(ok, m["chat"]["type"]).alias("chat_type"),
+        F.when(ok, m["type"]).alias("message_type"),
+        F.when(ok, F.coalesce(m["text"], F.lit(""))).otherwise(F.lit("")).alias("text"),
+        F.when(ok, m["entities"]).alias("entities"),
+        F.when(~F.col("valid"), "corrupt").when(m.isNull(), "no_message").otherwise("ok").alias("status"),
     )
 
 
 def decode_updates(raw: DataFrame) -> DataFrame:
     """Raw deliveries (``update_id, received_at, bot, payload``) to one typed
-    message row per update."""
-    return parse_payloads(collapse_redeliveries(raw))
+    message row per update, with its earliest ``received_at``.
+
+    A redelivery repeats ``bot`` and ``payload``, so copies agree in every
+    parsed column. Grouping by those columns lets Spark filter the rows
+    before it collapses them, and the payload itself is never shuffled.
+    """
+    same = [c for c in MESSAGE_COLUMNS if c != "received_at"]
+    return parse_payloads(raw).groupBy(*same).agg(F.min("received_at").alias("received_at")).select(*MESSAGE_COLUMNS)
 
 
 def corrupt_payloads(raw: DataFrame) -> DataFrame:
     """Deliveries whose payload is not JSON, kept aside by ``update_id``."""
-    rows = collapse_redeliveries(raw)
-    bad = F.try_parse_json("payload").isNull()
-    return rows.filter(bad).select("update_id", "received_at", "bot", "payload")
+    bad = raw.filter(~is_json("payload"))
+    return collapse_redeliveries(bad).select("update_id", "received_at", "bot", "payload")

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from pyspark.sql import types as T
 from chatframe.operators import expenses as E
 from chatframe.operators import messages as M
 from chatframe.operators import sessions as S
+from chatframe.sources.runs import current_runs, read_runs
 from chatframe.sources.updates import parse_payloads
 from chatframe.streaming.batches import read_batches, seen_ids, write_batch
 from chatframe.streaming.late import LATE_SCHEMA, MARK_SCHEMA, late_rows, on_time
@@ -81,8 +81,7 @@ def routed_rows(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _only(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    return read_runs(spark, path, schema, only=batch_id)
 
 
 class SessionStream:
@@ -166,12 +165,7 @@ class SessionStream:
         return txns, new_carry
 
     def last_batch(self, spark: SparkSession) -> int | None:
-        full = T.StructType(MARK_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        try:
-            marks = spark.read.schema(full).parquet(self.path("marks"))
-        except AnalysisException:
-            return None
-        return marks.agg(F.max("batch_id")).first()[0]
+        return max(current_runs(spark, self.path("marks")), default=None)
 
     def drain(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Transactions of every batch plus those of the rows still buffered

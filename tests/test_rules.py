@@ -261,10 +261,10 @@ def test_digest_and_list_parts(spark, small_reminders):
     )
     digests = {r["update_id"]: r["text"] for r in Y.reminder_digest(small_reminders, req).collect()}
     lines = [ln for ln in digests[40].split("\n") if ln[:1].isdigit()]
-    assert [ln.split(" ")[0] for ln in lines] == ["1.", "2.", "3."]
-    assert "**Call bank**" in lines[0] and "**Buy milk**" in lines[2]
-    assert "🆔 2 | 📅 2026-01-01 02:00" in digests[41]
-    assert digests[42] == Y.LIST_EMPTY["active"] and digests[43] == digests[40]
+    assert [ln.split(" ")[0] for ln in lines] == ["1", "2", "3"]
+    assert lines[0].endswith("Call bank") and lines[2].endswith("Buy milk")
+    assert "[x] #2 2026-01-01 02:00" in digests[41]
+    assert digests[42] == "active (0)" and digests[43] == digests[40]
     parts = Y.list_replies(small_reminders, req).collect()
     assert sorted((r["update_id"], r["part"]) for r in parts) == [(40, 1), (41, 1), (42, 1), (43, 1)]
 
