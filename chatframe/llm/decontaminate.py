@@ -3,8 +3,9 @@
 Documents are read in overlapping windows of words. A window and a benchmark
 item are compared as TF-IDF vectors in a latent space, which a randomised
 singular value decomposition of the benchmark's passages gives. Windows near an
-item are candidates; the longest common subsequence of words and a check of the
-item's last words (where answers stand) decide.
+item, or holding much of it, are candidates; the longest common subsequence of
+words and a check of the item's last words (where answers stand) decide. Every
+word keeps some weight, so an item is found however often it was copied.
 
 Only the benchmark travels to the tasks, in groups of bounded size; every
 further group means one more pass over the documents. Items and texts that are
@@ -28,23 +29,23 @@ from chatframe.llm.words import Words, slices, split_words
 GROUP = 2_000
 #: A window is two chunks of so many words; the next window starts a chunk later.
 CHUNK = 32
-#: Terms in more than this share of the chunks carry no weight.
-COMMON = 0.005
 #: Every item keeps this share of its length in the latent space.
 KEPT = 0.9
-#: Least cosine of a candidate; least share of an item's words, in order, of a
+#: Least cosine of a candidate, or least share of an item's weight in it (rarer
+#: words of other items lower the cosine of a much copied one); least share of an item's words, in order, of a
 #: finding; the share from which the wording alone decides; and the last words
 #: of an item that a paraphrase must contain by half.
-NEAR, COMMON_WORDS, VERBATIM, ANSWER = 0.3, 0.6, 0.85, 8
+NEAR, HELD, COMMON_WORDS, VERBATIM, ANSWER = 0.3, 0.4, 0.6, 0.85, 8
 WORDS_AT_ONCE = 50_000
 
 
 class Space(NamedTuple):
     terms: np.ndarray  # sorted word hashes
     maybe: np.ndarray  # quick test for a term by the hash's low bits
-    weights: np.ndarray  # inverse document frequency; 0 for common terms
+    weights: np.ndarray  # inverse document frequency, above 0 for every term
     axes: np.ndarray  # each weighted term in the latent space
     items: np.ndarray  # each item in the latent space, of length 1 before it was projected
+    lengths: np.ndarray  # each item's length before that
     wordings: list[np.ndarray]
     ids: list
 
@@ -130,14 +131,12 @@ def latent_space(documents: DataFrame, items: list) -> Space | None:
         return None
     terms, term = np.unique(w.hashes, return_inverse=True)
     seen, total = count_chunks(documents, terms)
-    weights = np.log((total + 1) / (seen + 1)).astype(np.float32)
-    weights[seen > COMMON * total + 1] = 0
-    rows = []
+    weights = np.log1p((total + 1) / (seen + 1)).astype(np.float32)
+    rows, lengths = [], []
     for a, b in zip(w.first, w.first[1:]):
         own = np.unique(term[a:b])
-        own = own[weights[own] > 0]
-        length = max(float(np.linalg.norm(weights[own])), 1e-9)
-        rows.append((own, weights[own] / length))
+        lengths.append(max(float(np.linalg.norm(weights[own])), 1e-9))
+        rows.append((own, weights[own] / lengths[-1]))
     spark = documents.sparkSession
     passages = spark.createDataFrame([(t.tolist(), v.tolist()) for t, v in rows], "terms array<int>, weights array<float>").repartition(4)
     axes = randomised_axes(passages, len(terms), len(items))
@@ -147,15 +146,14 @@ def latent_space(documents: DataFrame, items: list) -> Space | None:
     enough = (kept[filled] >= KEPT * kept[filled][:, -1:]).all(axis=0) if filled.any() else np.ones(1, bool)
     rank = int(np.argmax(enough)) + 1
     wordings = [w.hashes[a:b] for a, b in zip(w.first, w.first[1:])]
-    return Space(terms, _quick(terms), weights, axes[:, :rank] * weights[:, None], placed[:, :rank], wordings, [r.item_id for r in items])
+    return Space(terms, _quick(terms), weights, axes[:, :rank] * weights[:, None], placed[:, :rank], np.array(lengths, np.float32), wordings, [r.item_id for r in items])
 
 
 def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word, item and cosine of every window near an item."""
+    """Text, first word, item and cosine of every window near an item or holding much of it."""
     chunk, first = chunks(w)
     at, term = find_terms(w.hashes, space.terms, space.maybe)
-    heavy = space.weights[term] > 0
-    pairs = np.unique(chunk[at[heavy]] * len(space.terms) + term[heavy])
+    pairs = np.unique(chunk[at] * len(space.terms) + term)
     chunk_of, term = np.divmod(pairs, len(space.terms))
     edges = np.searchsorted(chunk_of, np.arange(first[-1] + 1))
     last = np.zeros(first[-1], bool)
@@ -175,8 +173,9 @@ def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.nda
         joined = np.flatnonzero(~last[low : upto - 1])  # chunks with a next one in their text
         sums[joined] += sums[joined + 1]
         length[joined] += length[joined + 1]
-        cosine = sums[: high - low] @ space.items.T / np.sqrt(np.maximum(length[: high - low, None], 1e-9))
-        window, item = np.nonzero(cosine >= NEAR)
+        shared = sums[: high - low] @ space.items.T
+        cosine = shared / np.sqrt(np.maximum(length[: high - low, None], 1e-9))
+        window, item = np.nonzero((cosine >= NEAR) | (shared >= HELD * space.lengths))
         found.append((window + low, item, cosine[window, item]))
         low = high
     window, item, cosine = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3

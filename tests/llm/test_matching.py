@@ -85,6 +85,18 @@ def test_leaks_and_paraphrases(spark):
     assert decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n, every", [(900, 3), (6, 3)])
+def test_an_item_copied_many_times_is_found_each_time(spark, n, every):
+    rng = random.Random(12)
+    items = [draw(rng, 30) for _ in range(20)]
+    rows = [(i, " ".join(draw(rng, 60) + (items[0] if i % every == 0 else []) + draw(rng, i % 50))) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(i, 0) for i in range(0, n, every)}
+    assert {r.doc_id for r in decontaminate.drop_leaking(docs, benchmark).collect()} == {i for i in range(n) if i % every}
+
+
 def test_common_subsequence():
     import numpy as np
 
