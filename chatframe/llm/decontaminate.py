@@ -1,14 +1,15 @@
 """Benchmark passages in documents, paraphrases included.
 
-Documents are read in overlapping windows of words. A window and a benchmark
-item are compared as TF-IDF vectors in a latent space, which a randomised
-singular value decomposition of the benchmark's passages gives. Windows near an
-item, or holding much of it, are candidates; the longest common subsequence of
-words and a check of the item's last words (where answers stand) decide. Every
-word keeps some weight, so an item is found however often it was copied.
-
-Only the benchmark travels to the tasks, in groups of bounded size; every
-further group means one more pass over the documents. Items and texts that are
+Documents are read in overlapping windows of words, and benchmark items are cut
+into passages no longer than a window. A window and a passage are compared as
+TF-IDF vectors in a latent space, which a randomised singular value decomposition
+of the passages gives. Where a window is near a passage, or holds much of it, the
+whole item is compared: the longest common subsequence of words and a check of
+the item's last words (where answers stand) decide. Every word keeps some weight,
+so an item is found however often it was copied.
+
+Only the benchmark travels to the tasks, in groups of bounded size (or of one item
+that is longer); every further group means one more pass over the documents. Items and texts that are
 null or have no words match nothing. Repeated rows are judged alike; an empty
 table or benchmark gives no findings and keeps every document.
 """
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 
 from chatframe.llm.words import Words, slices, split_words
 
-#: Benchmark items searched for in one pass.
+#: Benchmark passages searched for in one pass.
 GROUP = 2_000
 #: A window is two chunks of so many words; the next window starts a chunk later.
 CHUNK = 32
-#: Every item keeps this share of its length in the latent space.
+#: Every passage keeps this share of its length in the latent space.
 KEPT = 0.9
-#: Least cosine of a candidate, or least share of an item's weight in it (rarer
-#: words of other items lower the cosine of a much copied one); least share of an item's words, in order, of a
+#: Least cosine of a candidate, or least share of a passage's weight in it (rarer
+#: words of other passages lower the cosine of a much copied one); least share of an item's words, in order, of a
 #: finding; the share from which the wording alone decides; and the last words
 #: of an item that a paraphrase must contain by half.
 NEAR, HELD, COMMON_WORDS, VERBATIM, ANSWER = 0.3, 0.4, 0.6, 0.85, 8
@@ -44,8 +45,9 @@ class Space(NamedTuple):
     maybe: np.ndarray  # quick test for a term by the hash's low bits
     weights: np.ndarray  # inverse document frequency, above 0 for every term
     axes: np.ndarray  # each weighted term in the latent space
-    items: np.ndarray  # each item in the latent space, of length 1 before it was projected
-    lengths: np.ndarray  # each item's length before that
+    passages: np.ndarray  # each passage in the latent space, of length 1 before it was projected
+    lengths: np.ndarray  # each passage's length before that
+    items: np.ndarray  # the item that each passage belongs to
     wordings: list[np.ndarray]
     ids: list
 
@@ -124,6 +126,16 @@ def randomised_axes(passages: DataFrame, width: int, rank: int, rounds: int = 2)
     return (basis @ turn[:, np.argsort(-values)])[:, :rank]
 
 
+def cut_passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Passages of even size, at most a window long: each one's item, and the
+    word where it begins, with the number of words at the end."""
+    sizes = np.diff(first)
+    parts = np.maximum(1, -(-sizes // (2 * CHUNK)))
+    item = np.repeat(np.arange(len(sizes)), parts)
+    number = np.arange(len(item)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return item, np.append(first[item] + number * sizes[item] // parts[item], first[-1])
+
+
 def latent_space(documents: DataFrame, items: list) -> Space | None:
     """Fit the space for one group of items (``item_id``, ``text``)."""
     w = split_words(pa.array([r.text for r in items], pa.string()))
@@ -132,25 +144,26 @@ def latent_space(documents: DataFrame, items: list) -> Space | None:
     terms, term = np.unique(w.hashes, return_inverse=True)
     seen, total = count_chunks(documents, terms)
     weights = np.log1p((total + 1) / (seen + 1)).astype(np.float32)
+    item, begins = cut_passages(w.first)
     rows, lengths = [], []
-    for a, b in zip(w.first, w.first[1:]):
+    for a, b in zip(begins, begins[1:]):
         own = np.unique(term[a:b])
         lengths.append(max(float(np.linalg.norm(weights[own])), 1e-9))
         rows.append((own, weights[own] / lengths[-1]))
     spark = documents.sparkSession
     passages = spark.createDataFrame([(t.tolist(), v.tolist()) for t, v in rows], "terms array<int>, weights array<float>").repartition(4)
-    axes = randomised_axes(passages, len(terms), len(items))
+    axes = randomised_axes(passages, len(terms), len(rows))
     placed = np.array([v @ axes[t] if len(t) else np.zeros(axes.shape[1]) for t, v in rows], np.float32)
     kept = np.sqrt(np.cumsum(placed**2, axis=1))
     filled = np.array([len(t) > 0 for t, _ in rows])
     enough = (kept[filled] >= KEPT * kept[filled][:, -1:]).all(axis=0) if filled.any() else np.ones(1, bool)
     rank = int(np.argmax(enough)) + 1
     wordings = [w.hashes[a:b] for a, b in zip(w.first, w.first[1:])]
-    return Space(terms, _quick(terms), weights, axes[:, :rank] * weights[:, None], placed[:, :rank], np.array(lengths, np.float32), wordings, [r.item_id for r in items])
+    return Space(terms, _quick(terms), weights, axes[:, :rank] * weights[:, None], placed[:, :rank], np.array(lengths, np.float32), item, wordings, [r.item_id for r in items])
 
 
 def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first word, item and cosine of every window near an item or holding much of it."""
+    """Text, first word, item and cosine of every window near a passage or holding much of it."""
     chunk, first = chunks(w)
     at, term = find_terms(w.hashes, space.terms, space.maybe)
     pairs = np.unique(chunk[at] * len(space.terms) + term)
@@ -173,10 +186,10 @@ def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.nda
         joined = np.flatnonzero(~last[low : upto - 1])  # chunks with a next one in their text
         sums[joined] += sums[joined + 1]
         length[joined] += length[joined + 1]
-        shared = sums[: high - low] @ space.items.T
+        shared = sums[: high - low] @ space.passages.T
         cosine = shared / np.sqrt(np.maximum(length[: high - low, None], 1e-9))
-        window, item = np.nonzero((cosine >= NEAR) | (shared >= HELD * space.lengths))
-        found.append((window + low, item, cosine[window, item]))
+        window, passage = np.nonzero((cosine >= NEAR) | (shared >= HELD * space.lengths))
+        found.append((window + low, space.items[passage], cosine[window, passage]))
         low = high
     window, item, cosine = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
     text = np.searchsorted(first, window, side="right") - 1
@@ -196,15 +209,32 @@ def common_words(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
+def stretches(w: Words, space: Space) -> Iterator[tuple[int, int, int, int, float]]:
+    """Text, item, first words of the first and last window, and best cosine of
+    near windows that lie within half the item's length, which are compared once."""
+    text, begin, item, cosine = near_windows(w, space)
+    order = np.lexsort((begin, item, text))
+    last: tuple | None = None
+    for t, i, b, c in zip(*(x[order].tolist() for x in (text, item, begin, cosine))):
+        if last and last[:2] == (t, i) and (b == last[3] or 2 * (b - last[2]) < len(space.wordings[i])):
+            last = (t, i, last[2], b, max(last[4], c))
+            continue
+        if last:
+            yield last
+        last = (t, i, b, b, c)
+    if last:
+        yield last
+
+
 def find_leaks(texts: pa.Array, space: Space) -> dict[tuple[int, int], tuple[float, float, float]]:
     """By text and item: cosine, share of the item's words in order, share of its last words."""
     w = split_words(texts)
     leaks: dict[tuple[int, int], tuple[float, float, float]] = {}
     if not len(w.hashes):
         return leaks
-    for text, begin, item, cosine in zip(*(x.tolist() for x in near_windows(w, space))):
+    for text, item, begin, end, cosine in stretches(w, space):
         wording = space.wordings[item]
-        around = w.hashes[max(w.first[text], begin - len(wording)) : min(w.first[text + 1], begin + 2 * CHUNK + len(wording))]
+        around = w.hashes[max(w.first[text], begin - len(wording)) : min(w.first[text + 1], end + 2 * CHUNK + len(wording))]
         share = common_words(wording, around) / len(wording)
         answer = float(np.isin(wording[-ANSWER:], around).mean())
         if share >= VERBATIM or share >= COMMON_WORDS and answer >= 0.5:
@@ -215,11 +245,14 @@ def find_leaks(texts: pa.Array, space: Space) -> dict[tuple[int, int], tuple[flo
 def _groups(benchmark: DataFrame) -> Iterator[list]:
     """The items in groups, read one after the other."""
     group: list = []
+    size = 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
-        group.append(row)
-        if len(group) == GROUP:
+        own = max(1, -(-len((row.text or "").encode().split()) // (2 * CHUNK)))
+        if group and size + own > GROUP:
             yield group
-            group = []
+            group, size = [], 0
+        group.append(row)
+        size += own
     if group:
         yield group
 

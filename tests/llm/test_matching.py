@@ -97,6 +97,22 @@ def test_an_item_copied_many_times_is_found_each_time(spark, n, every):
     assert {r.doc_id for r in decontaminate.drop_leaking(docs, benchmark).collect()} == {i for i in range(n) if i % every}
 
 
+@pytest.mark.parametrize("group", [2000, 20])
+def test_long_items_are_found_whole(spark, monkeypatch, group):
+    monkeypatch.setattr(decontaminate, "GROUP", group)
+    rng = random.Random(15)
+    items = [draw(rng, n) for n in (64, 65, 500, 1000, 2000, 3000)]
+    rows = []
+    for k, item in enumerate(items):
+        changed = [w if j % 6 else "other" for j, w in enumerate(item)]
+        rows += [(3 * k, draw(rng, 45) + item + draw(rng, 70)), (3 * k + 1, changed + draw(rng, 200)), (3 * k + 2, draw(rng, 90) + item[: len(item) // 2])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()]
+    assert sorted(found) == [(3 * k + j, k) for k in range(len(items)) for j in (0, 1)]
+    assert {r.doc_id for r in decontaminate.drop_leaking(docs, benchmark).collect()} == {3 * k + 2 for k in range(len(items))}
+
+
 def test_common_subsequence():
     import numpy as np
 
