@@ -1,22 +1,26 @@
-"""License notices by conditional compression.
-
-A block of text that mentions a license is compressed twice: alone, and with a
-template notice as zstandard's raw dictionary. The more bytes the template
-saves, the more wording they share. The best templates are then compared word
-by word, and the first one whose names and numbers all occur in the block wins.
-
-A block is one line; of a very long line, the words around each mention. Null
-and empty texts have no notices. A notice that a text repeats is reported each
-time, as are repeated rows; an empty table gives no rows.
+"""License notices by word alignment and conditional compression.
+
+The text around every mention of a license is aligned, word by word, with each
+template notice whose wording can occur there. Places that have the template's
+names and numbers, and add none of another license, are compressed twice: alone,
+and with the template as zstandard's raw dictionary. The more bytes the template
+saves, the more wording they share; of overlapping places the one that saves most
+is reported.
+
+A notice may run over several lines. Null and empty texts have no notices. A
+notice that a text repeats is reported each time, as are repeated rows; an empty
+table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -24,10 +28,11 @@ from pyspark.sql import functions as F
 
 MENTION = re.compile(r"licen[sc]|creative commons|public domain|permission is hereby granted|redistribution and use|spdx", re.I)
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.I)
-#: Characters kept on either side of a mention in a long line.
-AROUND = 600
-#: Templates compared word by word, best savings first, and the share of a template's words that must occur.
-COMPARED = 4
+#: Characters read on either side of a mention; no notice is longer.
+AROUND = 2_500
+#: Words aligned at once, and how many of them the next piece repeats.
+PIECE, REPEATED = 4_000, 800
+#: The share of a template's words that must occur.
 SHARED = 0.75
 
 #: Short notices by SPDX identifier.
@@ -55,63 +60,123 @@ TEMPLATES = [
 FREE_WORDS = {"a", "the", "this", "work", "is", "licensed", "license", "released", "under", "version", "to", "terms", "of", "subject", "into"}
 
 
-@lru_cache(maxsize=1)
-def _compressors() -> list[zstandard.ZstdCompressor]:
-    kind = zstandard.DICT_TYPE_RAWCONTENT
-    return [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.encode() * 2, dict_type=kind)) for _, text in TEMPLATES]
+#: Words that tell licenses apart, as numbers do.
+NAMES = set(
+    "sa nc nd sharealike noncommercial noderivatives noderivs cc cc0 commons gnu gpl lgpl agpl lesser library affero mit apache bsd isc mpl mozilla "
+    "unlicense eclipse epl boost artistic zlib eupl".split()
+)
 
 
-def savings(block: str) -> list[int]:
-    """Bytes that each template saves when the block is compressed with it."""
-    raw = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=3).compress(raw))
-    return [alone - len(c.compress(raw)) for c in _compressors()]
+class Notice(NamedTuple):
+    begin: int
+    end: int
+    license: str
+    saved: int
+    lacking: list[str]
+    added: list[str]
+
 
+def telling(word: str) -> bool:
+    """Whether a word or number names a license."""
+    return word in NAMES or word[0].isdigit()
 
-def differences(block: str, template: str) -> tuple[list[str], list[str], int, int]:
-    """Words of the template that the block lacks, words that the block has
-    between those they share, and where the shared wording begins and ends."""
-    spans = [m.span() for m in WORD.finditer(block)]
-    own, wanted = [block[a:b].lower() for a, b in spans], [w.lower() for w in WORD.findall(template)]
-    runs = [m for m in SequenceMatcher(None, own, wanted, autojunk=False).get_matching_blocks() if m.size]
-    if not runs:
-        return wanted, [], 0, 0
-    shared = {m.b + k for m in runs for k in range(m.size)}
-    inside = {m.a + k for m in runs for k in range(m.size)}
-    low, high = runs[0].a, runs[-1].a + runs[-1].size
-    lacking = [w for k, w in enumerate(wanted) if k not in shared]
-    return lacking, [own[k] for k in range(low, high) if k not in inside], spans[low][0], spans[high - 1][1]
+
+@lru_cache(maxsize=1)
+def _templates() -> list[tuple[str, str, list[str], set[str]]]:
+    """License, wording, words, and the words that a notice cannot lack."""
+    out = []
+    for name, text in TEMPLATES:
+        words = [w.lower() for w in WORD.findall(text)]
+        out.append((name, text, words, set(words) - FREE_WORDS))
+    return out
 
 
 @lru_cache(maxsize=20_000)
-def identify(block: str) -> tuple | None:
-    """License, saved bytes, begin, end, lacking and added words; or None."""
-    saved = savings(block)
-    best = sorted(range(len(TEMPLATES)), key=lambda k: (-saved[k], k))[:COMPARED]
-    found = []
-    for k in best:
-        name, template = TEMPLATES[k]
-        lacking, added, begin, end = differences(block, template)
-        size = len(WORD.findall(template))
-        if saved[k] > 0 and set(lacking) <= FREE_WORDS and len(lacking) <= (1 - SHARED) * size and len(added) <= size:
-            found.append((len(lacking) + len(added), -saved[k], name, begin, end, lacking, added))
-    if not found:
-        return None
-    _, saved_bytes, name, begin, end, lacking, added = min(found)
-    return name, -saved_bytes, begin, end, lacking, added
-
-
-def blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Position and wording of each block that mentions a license."""
-    done = -1
-    for mention in MENTION.finditer(text):
-        if mention.start() < done:
+def savings(block: str, template: str) -> int:
+    """Bytes saved when the block is compressed with the template."""
+    raw = block.encode()
+    known = zstandard.ZstdCompressionDict(template.encode() * 2, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return len(zstandard.ZstdCompressor(level=3).compress(raw)) - len(zstandard.ZstdCompressor(level=3, dict_data=known).compress(raw))
+
+
+def align(own: np.ndarray, wanted: list[int], worth: list[int]) -> tuple[int, list[tuple[int, int]]]:
+    """Best local alignment: its score and the pairs of equal words, in order.
+    A shared word counts its worth, an added word -1, a lacking one half its worth."""
+    steps = np.arange(len(own) + 1)
+    table = np.zeros((len(wanted) + 1, len(own) + 1), np.int32)
+    for i, (word, value) in enumerate(zip(wanted, worth)):
+        row = np.maximum(table[i] - value // 2, 0)
+        row[1:] = np.maximum(row[1:], np.where(own == word, table[i, :-1] + value, 0))
+        table[i + 1] = np.maximum.accumulate(row + steps) - steps
+    i, j = (int(x) for x in np.unravel_index(np.argmax(table), table.shape))
+    score, pairs = int(table[i, j]), []
+    while i and j and table[i, j] > 0:
+        if own[j - 1] == wanted[i - 1] and table[i, j] == table[i - 1, j - 1] + worth[i - 1]:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+        elif table[i, j] == table[i, j - 1] - 1:
+            j -= 1
+        else:
+            i -= 1
+    return score, pairs[::-1]
+
+
+def matches(text: str, spans: list[tuple[int, int]]) -> Iterator[Notice]:
+    """Every place among the given words that a template confirms."""
+    words = [text[a:b].lower() for a, b in spans]
+    number = {w: k for k, w in enumerate(dict.fromkeys(words))}
+    for name, template, wanted, needed in _templates():
+        if not needed <= number.keys():
             continue
-        begin = max(text.rfind("\n", 0, mention.start()) + 1, mention.start() - AROUND, done, 0)
-        end = text.find("\n", mention.end())
-        end = min(len(text) if end < 0 else end, mention.end() + AROUND)
-        done = end
-        yield begin, text[begin:end]
+        own = np.array([number[w] for w in words])
+        worth = [4 if w in FREE_WORDS else 12 for w in wanted]
+        least = sum(worth) - (1 + 6 * (1 - SHARED)) * len(wanted)  # no place below it passes the checks
+        while True:
+            score, pairs = align(own, [number.get(w, -1) for w in wanted], worth)
+            if score < least:
+                break
+            low, high = pairs[0][1], pairs[-1][1] + 1
+            shared, inside = {i for i, _ in pairs}, {j for _, j in pairs}
+            lacking = [w for i, w in enumerate(wanted) if i not in shared]
+            added = [words[j] for j in range(low, high) if j not in inside]
+            own[low] = -2  # the next round aligns other words
+            if not set(lacking) <= FREE_WORDS or len(lacking) > (1 - SHARED) * len(wanted) or len(added) > len(wanted):
+                continue
+            if any(map(telling, needed)) and any(map(telling, added)):
+                continue
+            own[low:high] = -2
+            begin, end = spans[low][0], spans[high - 1][1]
+            if (saved := savings(text[begin:end], template)) > 0:
+                yield Notice(begin, end, name, saved, lacking, added)
+
+
+def regions(text: str) -> Iterator[tuple[int, int]]:
+    """The parts of a text near mentions of a license; close ones are joined."""
+    begin = end = 0
+    for mention in MENTION.finditer(text):
+        if end and mention.start() - AROUND > end:
+            yield begin, end
+            end = 0
+        if not end:
+            begin = max(0, mention.start() - AROUND)
+        end = min(len(text), mention.end() + AROUND)
+    if end:
+        yield begin, end
+
+
+def find_notices(text: str) -> list[Notice]:
+    """The notices of a text in order, none overlapping another."""
+    found: set[tuple] = set()
+    for begin, end in regions(text):
+        spans = [m.span() for m in WORD.finditer(text, begin, end)]
+        for at in range(0, max(1, len(spans) - REPEATED), PIECE - REPEATED):
+            found.update((-n.saved, len(n.lacking) + len(n.added), *n[:3], tuple(n.lacking), tuple(n.added)) for n in matches(text, spans[at : at + PIECE]))
+    kept: list[Notice] = []
+    for saved, _, begin, end, name, lacking, added in sorted(found):
+        at = bisect_left(kept, (begin,))
+        if (at == 0 or kept[at - 1].end <= begin) and (at == len(kept) or end <= kept[at].begin):
+            kept.insert(at, Notice(begin, end, name, -saved, list(lacking), list(added)))
+    return kept
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
@@ -125,10 +190,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                for at, block in blocks(text):
-                    if found := identify(block):
-                        name, saved, begin, end, lacking, added = found
-                        rows.append((doc, name, at + begin, at + end, saved, lacking, added))
+                rows += [(doc, n.license, n.begin, n.end, n.saved, n.lacking, n.added) for n in find_notices(text)]
             types = [batch.column("doc_id").type, pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(list(zip(*rows)) or [[]] * len(names), types)], names)
 

@@ -109,6 +109,16 @@ def test_licenses_are_told_apart(spark):
     assert all(texts[r.doc_id][r.start : r.end] for r in rows)
 
 
+def test_every_license_of_a_line_is_reported():
+    line = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    assert [n.license for n in licenses.find_notices(line)] == ["MIT", "Apache-2.0"]
+    for gap in (1, 90, 117, 118, 119, 900):
+        text = ("some words " * gap + line + " ") * 9
+        found = licenses.find_notices(text)
+        assert [n.license for n in found] == ["MIT", "Apache-2.0"] * 9
+        assert {text[n.begin : n.end] for n in found} == {"Released under the MIT License", "Licensed under the Apache License, Version 2.0"}
+
+
 def test_toxic_words_are_learned_and_located(spark):
     words = np.random.default_rng(5)
     draw = lambda n: " ".join(f"w{k}" for k in words.integers(0, 300, n))
