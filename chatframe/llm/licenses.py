@@ -7,7 +7,9 @@ and with the template as zstandard's raw dictionary. The more bytes the template
 saves, the more wording they share; of overlapping places the one that saves most
 is reported.
 
-A notice may run over several lines. Null and empty texts have no notices. A
+Short licenses are known by their full text, long ones by their title and by the
+header that source files carry, and SPDX tags by their identifiers, whichever
+these are. A notice may run over several lines. Null and empty texts have no notices. A
 notice that a text repeats is reported each time, as are repeated rows; an empty
 table gives no rows.
 """
@@ -26,16 +28,41 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MENTION = re.compile(r"licen[sc]|creative commons|public domain|permission is hereby granted|redistribution and use|spdx", re.I)
+MENTION = re.compile(r"licen[sc]|creative commons|public domain|permission is hereby granted|permission to use|redistribution and use|free and unencumbered|spdx", re.I)
 WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.I)
 #: Characters read on either side of a mention; no notice is longer.
 AROUND = 2_500
 #: Words aligned at once, and how many of them the next piece repeats.
 PIECE, REPEATED = 4_000, 800
-#: The share of a template's words that must occur.
+#: The share of a template's words that must occur. Of a text of LONG words or more,
+#: so many may be other words, such as the holder's name.
 SHARED = 0.75
+LONG, OTHER = 30, 0.1
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*((?:[(]*[a-z0-9][a-z0-9.+:-]*[)]*[ \t]+(?-i:AND|OR|WITH)[ \t]+)*[(]*[a-z0-9][a-z0-9.+:-]*)", re.I)
+SPDX_ID = re.compile(r"(?:(?-i:(WITH))[ \t]+)?([a-z0-9][a-z0-9.+:-]*)", re.I)
 
-#: Short notices by SPDX identifier.
+_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
+_MIT_TERMS = """, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software. """
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission."""
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_ISC_TERMS = ", provided that the above copyright notice and this permission notice appear in all copies."
+_GNU = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software
+Foundation; either version {} of the License, or (at your option) any later version."""
+_CC = {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+
+#: Notices by SPDX identifier.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("MIT", "Released under the MIT License."),
@@ -47,17 +74,37 @@ TEMPLATES = [
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("ISC", "Released under the ISC License."),
+    ("MIT", _MIT + _MIT_TERMS + _WARRANTY),
+    ("MIT-0", _MIT + ". " + _WARRANTY),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + _BSD_NAMES),
+    ("ISC", _ISC + _ISC_TERMS),
+    ("0BSD", _ISC + "."),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.0", _GNU.format("Library General Public License", "2")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
+for _code, _terms in _CC.items():
+    for _version, _reach in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        TEMPLATES.append((f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."))
+        TEMPLATES.append((f"CC-{_code}-{_version}", f"This work is licensed under a Creative Commons Attribution{_terms} {_version} {_reach} License."))
 #: Words that a notice may leave out or replace without meaning another license.
-FREE_WORDS = {"a", "the", "this", "work", "is", "licensed", "license", "released", "under", "version", "to", "terms", "of", "subject", "into"}
+FREE_WORDS = {"a", "the", "this", "work", "is", "licensed", "license", "released", "under", "version", "to", "terms", "of", "subject", "into", "international", "unported", "generic"}
 
 
 #: Words that tell licenses apart, as numbers do.
@@ -126,11 +173,13 @@ def matches(text: str, spans: list[tuple[int, int]]) -> Iterator[Notice]:
     words = [text[a:b].lower() for a, b in spans]
     number = {w: k for k, w in enumerate(dict.fromkeys(words))}
     for name, template, wanted, needed in _templates():
-        if not needed <= number.keys():
+        names = {w for w in needed if telling(w)}
+        others = int(OTHER * len(wanted)) if len(wanted) >= LONG else 0
+        if not names <= number.keys() or len(needed - number.keys()) > others:
             continue
         own = np.array([number[w] for w in words])
         worth = [4 if w in FREE_WORDS else 12 for w in wanted]
-        least = sum(worth) - (1 + 6 * (1 - SHARED)) * len(wanted)  # no place below it passes the checks
+        least = sum(worth) - (1 + 6 * (1 - SHARED)) * len(wanted) - 18 * others  # no place below it passes the checks
         while True:
             score, pairs = align(own, [number.get(w, -1) for w in wanted], worth)
             if score < least:
@@ -140,9 +189,9 @@ def matches(text: str, spans: list[tuple[int, int]]) -> Iterator[Notice]:
             lacking = [w for i, w in enumerate(wanted) if i not in shared]
             added = [words[j] for j in range(low, high) if j not in inside]
             own[low] = -2  # the next round aligns other words
-            if not set(lacking) <= FREE_WORDS or len(lacking) > (1 - SHARED) * len(wanted) or len(added) > len(wanted):
+            if names & set(lacking) or sum(w not in FREE_WORDS for w in lacking) > others or len(lacking) > (1 - SHARED) * len(wanted) or len(added) > len(wanted):
                 continue
-            if any(map(telling, needed)) and any(map(telling, added)):
+            if names and any(map(telling, added)):
                 continue
             own[low:high] = -2
             begin, end = spans[low][0], spans[high - 1][1]
@@ -150,6 +199,15 @@ def matches(text: str, spans: list[tuple[int, int]]) -> Iterator[Notice]:
                 yield Notice(begin, end, name, saved, lacking, added)
 
 
+def tags(text: str) -> Iterator[Notice]:
+    """Every license that an SPDX tag names; exceptions to one are none."""
+    for tag in SPDX.finditer(text):
+        for part in SPDX_ID.finditer(text, *tag.span(1)):
+            if not part[1] and part[2] not in ("AND", "OR", "WITH"):
+                saved = savings(tag[0], f"SPDX-License-Identifier: {part[2]}")
+                yield Notice(*part.span(2), part[2], saved, [], [])
+
+
 def regions(text: str) -> Iterator[tuple[int, int]]:
     """The parts of a text near mentions of a license; close ones are joined."""
     begin = end = 0
@@ -166,7 +224,7 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
 
 def find_notices(text: str) -> list[Notice]:
     """The notices of a text in order, none overlapping another."""
-    found: set[tuple] = set()
+    found = {(-n.saved, 0, *n[:3], (), ()) for n in tags(text)}
     for begin, end in regions(text):
         spans = [m.span() for m in WORD.finditer(text, begin, end)]
         for at in range(0, max(1, len(spans) - REPEATED), PIECE - REPEATED):

@@ -3,6 +3,7 @@
 import collections
 import math
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -119,6 +120,29 @@ def test_every_license_of_a_line_is_reported():
         assert {text[n.begin : n.end] for n in found} == {"Released under the MIT License", "Licensed under the Apache License, Version 2.0"}
 
 
+def wrapped(text, mark=""):
+    return "\n".join(mark + line for line in textwrap.wrap(text, 70))
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        (wrapped(licenses._MIT + licenses._MIT_TERMS) + "\n\n" + wrapped(licenses._WARRANTY), ["MIT"]),
+        (wrapped(licenses._BSD, "# "), ["BSD-2-Clause"]),
+        (wrapped(licenses._BSD + licenses._BSD_NAMES.replace("the copyright holder", "Example University"), " * "), ["BSD-3-Clause"]),
+        (wrapped(licenses._ISC + licenses._ISC_TERMS), ["ISC"]),
+        (wrapped(licenses._GNU.format("General Public License", "3"), "// "), ["GPL-3.0"]),
+        (wrapped(licenses._GNU.format("Lesser General Public License", "2.1")).replace("program", "library"), ["LGPL-2.1"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", ["MIT", "Apache-2.0"]),
+        ("# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0", ["GPL-2.0-only"]),
+        ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("This work is licensed under a Creative Commons\nAttribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+    ],
+)
+def test_usual_forms_of_licenses(text, expected):
+    assert [n.license for n in licenses.find_notices("Some words before.\n\n" + text + "\n\nAnd after.")] == expected
+
+
 def test_toxic_words_are_learned_and_located(spark):
     words = np.random.default_rng(5)
     draw = lambda n: " ".join(f"w{k}" for k in words.integers(0, 300, n))
