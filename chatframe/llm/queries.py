@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframe.llm import agenda, decontaminate, interpolation, licenses, near_duplicates, personal_data, prefix_counts, quality, token_store, toxicity
+from chatframe.llm import agenda, decontaminate, importance, interpolation, licenses, near_duplicates, personal_data, prefix_counts, quality, token_store, toxicity
 from chatframe.session import shared_dir
 
 
@@ -123,3 +123,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class, links and copies of every document."""
     return near_duplicates.near_duplicates(_read(spark, root, "documents"))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight against the benchmark's wording, and its rank
+    among the quarter of the longer documents that is drawn."""
+    drawn = importance.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
