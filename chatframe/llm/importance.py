@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import math
 import re
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -31,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatframe.llm.stored import stored
 from chatframe.llm.words import slices
 from chatframe.operators.ordinals import global_ordinal
-from chatframe.session import shared_dir
 
 BUCKETS = 10_000
 #: Text bytes in one automaton's reach, which bounds its size.
@@ -174,10 +173,7 @@ def resample(documents: DataFrame, target: DataFrame, percent: int, least_words:
     Returns ``doc_id``, ``n_words``, ``n_features``, ``weight``, ``score`` and
     ``rank`` (from 1 by falling score; null where a document was not drawn).
     """
-    spark = documents.sparkSession
-    path = f"{shared_dir(spark)}/word-buckets/{uuid.uuid4().hex}"
-    hashed_features(documents).write.parquet(path)
-    features = spark.read.parquet(path)
+    features = stored(hashed_features(documents), "word-buckets")
     wanted = hashed_features(target.select(F.lit(0).alias("doc_id"), "text"))
     weighed = weigh(features, bucket_gains(count_buckets(features), count_buckets(wanted)))
 
