@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatframe.llm import agenda, decontaminate, importance, interpolation, licenses, near_duplicates, personal_data, prefix_counts, quality, token_store, toxicity
+from chatframe.llm import agenda, decontaminate, importance, interpolation, licenses, near_duplicates, neighbours, personal_data, prefix_counts, quality, token_store, toxicity
 from chatframe.session import shared_dir
 
 
@@ -130,3 +130,17 @@ def importance_sample(spark: SparkSession, root: str) -> DataFrame:
     among the quarter of the longer documents that is drawn."""
     drawn = importance.resample(_read(spark, root, "documents"), _read(spark, root, "benchmark"), percent=25)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every text as its nearest neighbours among two thirds of the
+    labelled documents see it."""
+    documents, fold = _read(spark, root, "documents"), _remainder(3)
+    labels = _read(spark, root, "labels").where(fold != 1).select("doc_id", F.col("quality").alias("label"))
+    return neighbours.neighbour_scores(documents, neighbours.fit_neighbours(documents, labels)).select(
+        "doc_id",
+        (fold == 1).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"),
+        "nearest",
+    )
