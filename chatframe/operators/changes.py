@@ -11,12 +11,14 @@ comparisons of those keys, and aggregates that combine on the map side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatframe.functions.time import floor_to
 from chatframe.functions.text import fixed_point, parse_integer
-from chatframe.operators.common import checked_broadcast
+from chatframe.operators.common import checked_broadcast, join_with_nulls
 from chatframe.operators.ordinals import bucketed_ordinal
 from chatframe.sources.records import ISO_DATETIME
 from chatframe.sources.tables import REMINDER_COLUMNS
@@ -192,9 +194,9 @@ def delete_reminders(rem: DataFrame, ids: DataFrame) -> DataFrame:
 def delete_outcomes(rem: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer delete commands (``update_id, ts, chat_id, reminder_id``).
 
-    ``not_found`` when the id is not stored, ``not_owner`` when another chat
-    owns it, else ``deleted`` for the first owned request on the id in
-    ``(ts, update_id)`` order and ``not_found`` after it.
+    In ``(ts, update_id)`` order: ``not_found`` when the id is not stored, or not
+    any more because its owner deleted it before; ``not_owner`` when another chat
+    owns it; else ``deleted``.
     """
     owners = rem.select(F.col("id").alias("reminder_id"), F.col("chat_id").alias("_owner"))
     req = requests.withColumn("_o", _cmd_order()).join(owners, "reminder_id", "left")
@@ -204,10 +206,9 @@ def delete_outcomes(rem: DataFrame, requests: DataFrame) -> DataFrame:
     )
     out = req.join(firsts, "reminder_id", "left")
     outcome = (
-        F.when(F.col("_owner").isNull(), F.lit("not_found"))
+        F.when(F.col("_owner").isNull() | (F.col("_o") > F.col("_first")), F.lit("not_found"))
         .when(F.col("_owner") != F.col("chat_id"), F.lit("not_owner"))
-        .when(F.col("_o") == F.col("_first"), F.lit("deleted"))
-        .otherwise(F.lit("not_found"))
+        .otherwise(F.lit("deleted"))
     )
     return out.withColumn("outcome", outcome).drop("_o", "_owner", "_first")
 
@@ -242,8 +243,12 @@ def purge_chats(rem: DataFrame, purges: DataFrame) -> tuple[DataFrame, DataFrame
 # Command replay: add, complete and delete commands in message order.
 
 
-def replay_parts(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> dict[str, DataFrame]:
-    """Pieces of a command replay, shared by the next table and the totals.
+def replay_parts(
+    rem: DataFrame, cmds: DataFrame, high_water_mark: int, store: Callable[[DataFrame, str], DataFrame] = lambda df, name: df
+) -> dict[str, DataFrame]:
+    """Pieces of a command replay, shared by the next table, the totals and the
+    outcomes. ``store`` may write a named piece and return it read back, so that
+    jobs which use several of them compute each once.
 
     ``cmds``: accepted commands (``update_id, ts, chat_id, command,
     reminder_id, arg_text``) for reminderadd, remindercomplete and
@@ -252,7 +257,7 @@ def replay_parts(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> dict[
     yet deleted) and belongs to the requesting chat.
     """
     adds = cmds.filter(F.col("command") == "reminderadd")
-    born = new_rows(adds, high_water_mark)
+    born = store(new_rows(adds, high_water_mark), "born")
     rows = rem.select(*REMINDER_COLUMNS).withColumn("_born", F.lit(None).cast("struct<t:timestamp,u:bigint>"))
     rows = rows.unionByName(born.withColumn("_born", _cmd_order()).select(*REMINDER_COLUMNS, "_born"))
 
@@ -268,17 +273,19 @@ def replay_parts(rem: DataFrame, cmds: DataFrame, high_water_mark: int) -> dict[
         (F.col("_req_chat") == F.col("_owner"))
         & (F.col("_born").isNull() | (F.col("_o") > F.col("_born")))
     )
-    first_delete = (
+    first_delete = store(
         effective.filter(F.col("command") == "reminderdelete")
         .groupBy("id")
-        .agg(F.min("_o").alias("_deleted"), F.first("_owner").alias("chat_id"))
+        .agg(F.min("_o").alias("_deleted"), F.first("_owner").alias("chat_id")),
+        "deletes",
     )
-    completions = (
+    completions = store(
         effective.filter(F.col("command") == "remindercomplete")
         .join(first_delete.select("id", "_deleted"), "id", "left")
         .filter(F.col("_deleted").isNull() | (F.col("_o") < F.col("_deleted")))
         .groupBy("id")
-        .agg(F.max("_o").alias("_last"), F.min("_o").alias("_first"))
+        .agg(F.max("_o").alias("_last"), F.min("_o").alias("_first")),
+        "completions",
     )
     return {"rows": rows, "born": born, "deletes": first_delete, "completions": completions}
 
@@ -433,8 +440,7 @@ def bucketed_running_sum(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        keyed.withColumn("_in", F.sum(value).over(within))
-        .join(offsets, [*group, "_bucket"])
+        join_with_nulls(keyed.withColumn("_in", F.sum(value).over(within)), offsets, [*group, "_bucket"])
         .withColumn(name, F.col("_boff") + F.col("_in"))
         .drop("_bucket", "_boff", "_in")
     )

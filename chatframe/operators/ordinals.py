@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframe.operators.common import checked_broadcast, cut_lineage
+from chatframe.operators.common import checked_broadcast, cut_lineage, join_with_nulls
 
 
 def global_ordinal(
@@ -68,7 +68,8 @@ def bucketed_ordinal(
     bucket comes before every row of a later one (buckets in descending
     order when ``descending_buckets``). With no ``group`` the numbering is
     global; the per-bucket count table then has one row per bucket, which
-    for time buckets is bounded by the time span, not the data volume.
+    for time buckets is bounded by the time span, not the data volume. Rows
+    without a bucket form one of their own, before the others in ascending order.
     """
     keyed = df.withColumn("_bucket", bucket)
     bucket_order = F.col("_bucket").desc() if descending_buckets else F.col("_bucket").asc()
@@ -84,9 +85,7 @@ def bucketed_ordinal(
         ),
     ).drop("_size")
     within = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    numbered = keyed.withColumn("_rn", F.row_number().over(within)).join(
-        offsets, [*group, "_bucket"]
-    )
+    numbered = join_with_nulls(keyed.withColumn("_rn", F.row_number().over(within)), offsets, [*group, "_bucket"])
     return numbered.withColumn(name, (F.col("_offset") + F.col("_rn")).cast(number_type)).drop(
         "_bucket", "_offset", "_rn"
     )

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatframe.operators import changes as C
+from chatframe.operators import history as H
 from chatframe.operators import reminders as R
-from chatframe.plans.common import NEXT_BATCH, high_water_mark, job_target, reminders, stage, write_side
+from chatframe.plans.common import NEXT_BATCH, high_water_mark, job_target, reminders, stage, stager, write_side
 from chatframe.plans.messages import validated_commands
 from chatframe.sources.records import import_records, restorable, restore_records
 from chatframe.sources.snapshots import write_snapshot
@@ -93,7 +94,8 @@ def replay_reminders(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
     mark = high_water_mark(rem)
     cmds = stage(accepted_commands(spark, root, REPLAYED), spark, "replay_reminders", root, "commands")
-    out = C.replay_reminders(rem, cmds, mark)
+    parts = C.replay_parts(rem, cmds, mark, stager(spark, "replay_reminders", root))
+    out = C.replay_reminders(rem, cmds, mark, parts)
     adds = cmds.filter(F.col("command") == "reminderadd").count()
     return _store(spark, "replay_reminders", root, out, mark + adds)
 
@@ -101,7 +103,8 @@ def replay_reminders(spark: SparkSession, root: str) -> DataFrame:
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
     cmds = stage(accepted_commands(spark, root, REPLAYED), spark, "running_totals", root, "commands")
-    return C.running_totals(rem, cmds, high_water_mark(rem))
+    mark = high_water_mark(rem)
+    return C.running_totals(rem, cmds, mark, C.replay_parts(rem, cmds, mark, stager(spark, "running_totals", root)))
 
 
 def reminder_stats_at_message(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +112,7 @@ def reminder_stats_at_message(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
     validated = stage(validated_commands(spark, root), spark, "reminder_stats_at_message", root, "validated")
     cmds = validated.filter((F.col("status") == "ok") & F.col("command").isin(REPLAYED))
-    parts = C.replay_parts(rem, cmds, high_water_mark(rem))
+    parts = C.replay_parts(rem, cmds, high_water_mark(rem), stager(spark, "reminder_stats_at_message", root))
     return C.stats_at_message(rem, parts, validated.filter(F.col("command") == "reminderstats"))
 
 
@@ -120,6 +123,18 @@ def reminder_stats_after_replay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reminder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every reminder under the bot's commands and the
+    repository's change calls together; the last ones become the next snapshot."""
+    rem = reminders(spark, root)
+    mark, store = high_water_mark(rem), stager(spark, "reminder_history", root)
+    cmds = store(accepted_commands(spark, root, REPLAYED), "commands")
+    adds = cmds.filter(F.col("command") == "reminderadd")
+    versions = store(H.reminder_versions(rem, store(C.new_rows(adds, mark), "born"), cmds, changes(spark, root)), "versions")
+    _store(spark, "reminder_history", root, H.latest_versions(versions), mark + adds.count())
+    return versions.select(*H.HISTORY_COLUMNS)
+
+
 def apply_reminder_changes(spark: SparkSession, root: str) -> DataFrame:
     rem = reminders(spark, root)
     out = C.apply_changes(rem, changes(spark, root))

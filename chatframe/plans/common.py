@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,3 +45,8 @@ def stage(df: DataFrame, spark: SparkSession, job: str, root: str, name: str) ->
     back: later steps reuse it instead of recomputing its lineage, and a
     lost executor costs a re-read rather than a recomputation."""
     return write_side(df, f"{job_target(spark, job, root)}/stage/{name}")
+
+
+def stager(spark: SparkSession, job: str, root: str) -> Callable[[DataFrame, str], DataFrame]:
+    """``stage`` for one job, for operators that store their own pieces."""
+    return lambda df, name: stage(df, spark, job, root, name)

@@ -1,8 +1,8 @@
 """Decode raw webhook deliveries into typed message rows.
 
 The payload is parsed once, with a declared schema, before redeliveries are
-collapsed; a bad payload becomes a ``corrupt`` row instead of a failed job. Only the fields the bots read are declared; the rest of the JSON is
-skipped by the parser.
+collapsed; a bad payload becomes a ``corrupt`` row instead of a failed job. Only
+the fields the bots read are declared; the parser skips the rest.
 """
 
 from __future__ import annotations
@@ -57,9 +57,9 @@ def collapse_redeliveries(raw: DataFrame) -> DataFrame:
 
 def is_json(column: str) -> Column:
     """Whether a text is one JSON value and nothing else. The parser stops
-    after the first value, so the text is read as a list, which must have one."""
-    listed = F.concat(F.lit("["), column, F.lit("]"))
-    return F.coalesce(F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1), F.lit(False))
+    after the first value, so the text is read as the first of two list items."""
+    listed = F.concat(F.lit("["), column, F.lit(", 0]"))
+    return F.coalesce(F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 2), F.lit(False))
 
 
 def parse_payloads(rows: DataFrame) -> DataFrame:
@@ -68,13 +68,19 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
     ``corrupt``: the payload is not valid JSON from its first to its last
     character; ``no_message``: valid JSON without a message object (edits,
     callbacks); else ``ok``. Absent fields are null, and so are
-    those of another type, except that ``text`` takes any scalar as text. The payload is parsed in a generator, so filters on its
-    fields do not repeat the parser.
+    those of another type, except that ``text`` takes any scalar as text.
+
+    Each payload is read as the first item of a list of two objects. Where both
+    come out, the payload was one object and nothing else; only the others go
+    through the slower ``is_json``. The parser runs in a generator, so filters on
+    its fields do not repeat it.
     """
-    message = F.from_json("payload", PAYLOAD, {"mode": "PERMISSIVE"})["message"]
-    parsed = F.struct(message.alias("m"), is_json("payload").alias("valid"))
-    j = rows.select("update_id", "received_at", "bot", F.inline(F.array(parsed)))
-    m, ok = F.col("m"), F.col("valid") & F.col("m").isNotNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), "payload", F.lit(", {}]")), T.ArrayType(PAYLOAD), strict)
+    j = rows.select("update_id", "received_at", "bot", "payload", F.inline(F.array(F.struct(items.alias("items")))))
+    whole = F.coalesce(F.size("items") == 2, F.lit(False))
+    m = F.when(whole, F.get("items", F.lit(0))["message"])
+    ok = m.isNotNull()
     return j.select(
         "update_id",
         "received_at",
@@ -85,7 +91,7 @@ def parse_payloads(rows: DataFrame) -> DataFrame:
         F.when(ok, m["type"]).alias("message_type"),
         F.when(ok, F.coalesce(m["text"], F.lit(""))).otherwise(F.lit("")).alias("text"),
         F.when(ok, m["entities"]).alias("entities"),
-        F.when(~F.col("valid"), "corrupt").when(m.isNull(), "no_message").otherwise("ok").alias("status"),
+        F.when(ok, "ok").when(whole | is_json("payload"), "no_message").otherwise("corrupt").alias("status"),
     )
 
 
