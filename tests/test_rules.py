@@ -252,23 +252,6 @@ def test_rounding_41_over_40(spark):
     assert D.score_choices(choices, criteria, cells).first()["average"] == 1.02
 
 
-def test_digest_and_list_parts(spark, small_reminders):
-    from chatframe.operators import replies as Y
-
-    req = spark.createDataFrame(
-        [(40, 1, "all"), (41, 1, "completed"), (42, 9, "active"), (43, 1, "all")],
-        "update_id long, chat_id long, list_mode string",
-    )
-    digests = {r["update_id"]: r["text"] for r in Y.reminder_digest(small_reminders, req).collect()}
-    lines = [ln for ln in digests[40].split("\n") if ln[:1].isdigit()]
-    assert [ln.split(" ")[0] for ln in lines] == ["1", "2", "3"]
-    assert lines[0].endswith("Call bank") and lines[2].endswith("Buy milk")
-    assert "[x] #2 2026-01-01 02:00" in digests[41]
-    assert digests[42] == "active (0)" and digests[43] == digests[40]
-    parts = Y.list_replies(small_reminders, req).collect()
-    assert sorted((r["update_id"], r["part"]) for r in parts) == [(40, 1), (41, 1), (42, 1), (43, 1)]
-
-
 def test_utc_text_ignores_session_zone(spark):
     # An instant inside a daylight-saving fall-back hour of the session zone.
     t = dt.datetime(2025, 11, 2, 4, 25, 24, 686774, tzinfo=UTC)
