@@ -20,6 +20,12 @@ def floor_to(ts: Column | str, unit: str) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / step).cast("long") * step)
 
 
+def time_bucket(ts: Column | str, unit: str) -> Column:
+    """``floor_to``, with one bucket before all others for rows without a time,
+    so that joins on the bucket keep them."""
+    return F.coalesce(floor_to(ts, unit), F.timestamp_micros(F.lit(-62_135_596_800_000_000)))
+
+
 def ceil_to(ts: Column | str, unit: str) -> Column:
     """Earliest whole UTC ``unit`` at or after ``ts``."""
     step = MICROS[unit]

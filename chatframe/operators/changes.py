@@ -16,9 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframe.functions.time import floor_to
+from chatframe.functions.time import floor_to, time_bucket
 from chatframe.functions.text import fixed_point, parse_integer
-from chatframe.operators.common import checked_broadcast, join_with_nulls
+from chatframe.operators.common import checked_broadcast
 from chatframe.operators.ordinals import bucketed_ordinal
 from chatframe.sources.records import ISO_DATETIME
 from chatframe.sources.tables import REMINDER_COLUMNS
@@ -44,7 +44,7 @@ def new_rows(adds: DataFrame, high_water_mark: int) -> DataFrame:
     numbered = bucketed_ordinal(
         adds,
         [],
-        floor_to("ts", "minute"),
+        time_bucket("ts", "minute"),
         [F.col("ts").asc(), F.col("update_id").asc()],
         name="_k",
         descending_buckets=False,
@@ -362,7 +362,7 @@ def stats_at_message(rem: DataFrame, parts: dict[str, DataFrame], requests: Data
         )
         .unionByName(event(requests, _cmd_order(), zero, zero, F.col("update_id")))
     )
-    order, hour = [F.col("_t"), F.col("_u")], floor_to("_t", "hour")
+    order, hour = [F.col("_t"), F.col("_u")], time_bucket("_t", "hour")
     summed = bucketed_running_sum(events, ["chat_id"], hour, order, "_rows", "_row_sum")
     summed = bucketed_running_sum(summed, ["chat_id"], hour, order, "_done", "_done_sum")
     base = rem.groupBy("chat_id").agg(F.count("*").alias("_base"), F.count_if("completed").alias("_base_done"))
@@ -404,7 +404,7 @@ def running_totals(
     events = born.unionByName(gone)
     base = rem.groupBy("chat_id").agg(F.count("*").alias("_base"))
     summed = bucketed_running_sum(
-        events, ["chat_id"], floor_to("_t", "hour"), [F.col("_t"), F.col("_u")], "_delta", "_run"
+        events, ["chat_id"], time_bucket("_t", "hour"), [F.col("_t"), F.col("_u")], "_delta", "_run"
     )
     adds = summed.filter(F.col("update_id").isNotNull()).join(base, "chat_id", "left")
     return adds.select(
@@ -440,7 +440,8 @@ def bucketed_running_sum(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_with_nulls(keyed.withColumn("_in", F.sum(value).over(within)), offsets, [*group, "_bucket"])
+        keyed.withColumn("_in", F.sum(value).over(within))
+        .join(offsets, [*group, "_bucket"])
         .withColumn(name, F.col("_boff") + F.col("_in"))
         .drop("_bucket", "_boff", "_in")
     )

@@ -31,13 +31,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_with_nulls(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys``, where a null matches a null; the keys appear once."""
-    renamed = other.withColumnsRenamed({k: f"_other_{k}" for k in keys})
-    same = [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys]
-    return df.join(renamed, same, how).drop(*[f"_other_{k}" for k in keys])
-
-
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate (a bounded result)."""
     row = df.first()

@@ -6,7 +6,7 @@ catalog), so the same code serves batch tables and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatframe.functions.text import WS, is_blank, parse_integer, split_ws, strip_ws
@@ -69,6 +69,13 @@ def addressed_messages(msgs: DataFrame, bot_name: str) -> DataFrame:
     return msgs.filter((F.col("text") != "") & ((F.col("chat_type") == "private") | group))
 
 
+def with_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add or replace costly columns that later filters and columns use: they come out of a
+    generator, so Spark doesn't repeat their expressions in each place."""
+    new = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*[c for c in df.columns if c not in columns], F.inline(F.array(new)))
+
+
 def extract_commands(msgs: DataFrame) -> DataFrame:
     """Reminder dialect: lower-cased ``command`` and one ``args`` string.
 
@@ -76,11 +83,12 @@ def extract_commands(msgs: DataFrame) -> DataFrame:
     """
     stripped = strip_ws("text")
     is_command = stripped.rlike(COMMAND_PATTERN)
-    return msgs.withColumns(
+    return with_once(
+        msgs,
         {
             "command": F.when(is_command, F.lower(F.regexp_extract(stripped, COMMAND_PATTERN, 1))),
             "args": F.when(is_command, F.regexp_extract(stripped, COMMAND_PATTERN, 2)),
-        }
+        },
     )
 
 
@@ -198,7 +206,7 @@ def validate_commands(known: DataFrame, strict: bool = False) -> DataFrame:
         .otherwise(F.lit("active")),
     )
     return (
-        known.withColumn("status", status)
+        with_once(known, {"status": status})
         .withColumns(
             {
                 "reminder_id": F.when(needs_id & (F.col("status") == "ok"), value),

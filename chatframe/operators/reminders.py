@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatframe.functions.time import floor_to
+from chatframe.functions.time import time_bucket
 from chatframe.functions.text import fixed_point, has_non_ws, like_pattern
 from chatframe.operators.ordinals import bucketed_ordinal, global_ordinal
 
@@ -72,7 +72,7 @@ def list_reminders(
         w = Window.partitionBy("chat_id").orderBy(*newest_first())
         return rows.withColumn("n", F.row_number().over(w)).filter(F.col("n") <= limit)
     return bucketed_ordinal(
-        rows, ["chat_id"], floor_to("created_at", "hour"), newest_first(), name="n"
+        rows, ["chat_id"], time_bucket("created_at", "hour"), newest_first(), name="n"
     )
 
 
