@@ -4,9 +4,11 @@ Documents are read in overlapping windows of words, and benchmark items are cut
 into passages no longer than a window. A window and a passage are compared as
 TF-IDF vectors in a latent space, which a randomised singular value decomposition
 of the passages gives. Where a window is near a passage, or holds much of it, the
-whole item is compared: the longest common subsequence of words and a check of
-the item's last words (where answers stand) decide. Every word keeps some weight,
-so an item is found however often it was copied.
+whole item is compared: the longest common subsequence of words, within a stretch
+not much longer than the item, and a check of its last words (where answers stand)
+decide. An item of a few words must stand there word for word, and be too unlikely
+to stand there by chance; common phrases such as "who was he" prove nothing. Every
+word keeps some weight, so an item is found however often it was copied.
 
 Only the benchmark travels to the tasks, in groups of bounded size (or of one item
 that is longer); every further group means one more pass over the documents. Items and texts that are
@@ -38,6 +40,13 @@ KEPT = 0.9
 #: of an item that a paraphrase must contain by half.
 NEAR, HELD, COMMON_WORDS, VERBATIM, ANSWER = 0.3, 0.4, 0.6, 0.85, 8
 WORDS_AT_ONCE = 50_000
+#: Items with fewer words are looked for word for word.
+SHORT = 12
+#: A longer item's words must lie within this many times its length.
+STRETCH = 1.5
+#: How much rarer than once in the corpus (as a logarithm) a short item must be by
+#: chance, and what each word adds to its rarity in a chunk.
+SURPRISE, PER_WORD = 5.0, 2.0
 
 
 class Space(NamedTuple):
@@ -48,6 +57,7 @@ class Space(NamedTuple):
     passages: np.ndarray  # each passage in the latent space, of length 1 before it was projected
     lengths: np.ndarray  # each passage's length before that
     items: np.ndarray  # the item that each passage belongs to
+    telling: np.ndarray  # whether each item's exact words are unlikely by chance
     wordings: list[np.ndarray]
     ids: list
 
@@ -159,7 +169,19 @@ def latent_space(documents: DataFrame, items: list) -> Space | None:
     enough = (kept[filled] >= KEPT * kept[filled][:, -1:]).all(axis=0) if filled.any() else np.ones(1, bool)
     rank = int(np.argmax(enough)) + 1
     wordings = [w.hashes[a:b] for a, b in zip(w.first, w.first[1:])]
-    return Space(terms, _quick(terms), weights, axes[:, :rank] * weights[:, None], placed[:, :rank], np.array(lengths, np.float32), item, wordings, [r.item_id for r in items])
+    rarity = np.array([weights[term[a:b]].sum() + PER_WORD * (b - a) for a, b in zip(w.first, w.first[1:])])
+    return Space(
+        terms,
+        _quick(terms),
+        weights,
+        axes[:, :rank] * weights[:, None],
+        placed[:, :rank],
+        np.array(lengths, np.float32),
+        item,
+        rarity >= np.log(CHUNK * (total + 1)) + SURPRISE,
+        wordings,
+        [r.item_id for r in items],
+    )
 
 
 def near_windows(w: Words, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -209,6 +231,25 @@ def common_words(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
+def in_a_row(item: np.ndarray, words: np.ndarray) -> bool:
+    """Whether the words hold the item without a gap."""
+    begins = np.flatnonzero(words[: len(words) - len(item) + 1] == item[0]) if len(words) >= len(item) else []
+    return any((words[k : k + len(item)] == item).all() for k in begins)
+
+
+def compare(item: np.ndarray, words: np.ndarray) -> tuple[float, float]:
+    """The best stretch's share of the item's words, in order, and of its last words."""
+    size, step = int(STRETCH * len(item)), max(1, len(item) // 4)
+    best = (common_words(item, words) / len(item), 1.0)
+    if best[0] < COMMON_WORDS:
+        return best
+    found = []
+    for begin in range(0, max(1, len(words) - size + step), step):
+        part = words[begin : begin + size]
+        found.append((common_words(item, part) / len(item), float(np.isin(item[-ANSWER:], part).mean())))
+    return max(found)
+
+
 def stretches(w: Words, space: Space) -> Iterator[tuple[int, int, int, int, float]]:
     """Text, item, first words of the first and last window, and best cosine of
     near windows that lie within half the item's length, which are compared once."""
@@ -235,8 +276,10 @@ def find_leaks(texts: pa.Array, space: Space) -> dict[tuple[int, int], tuple[flo
     for text, item, begin, end, cosine in stretches(w, space):
         wording = space.wordings[item]
         around = w.hashes[max(w.first[text], begin - len(wording)) : min(w.first[text + 1], end + 2 * CHUNK + len(wording))]
-        share = common_words(wording, around) / len(wording)
-        answer = float(np.isin(wording[-ANSWER:], around).mean())
+        if len(wording) < SHORT:
+            share, answer = (1.0, 1.0) if space.telling[item] and in_a_row(wording, around) else (0.0, 0.0)
+        else:
+            share, answer = compare(wording, around)
         if share >= VERBATIM or share >= COMMON_WORDS and answer >= 0.5:
             leaks[text, item] = max(leaks.get((text, item), (0, 0, 0)), (share, answer, cosine))
     return leaks

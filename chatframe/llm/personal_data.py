@@ -44,6 +44,7 @@ KINDS = [
 CONFIRMED = {"email", "ip", "card", "phone", "iban"}
 SURE = 0.5
 SPANS = "array<struct<start:int,end:int,score:double>>"
+GROUP = 256
 
 
 def _digits(value: Column) -> Column:
@@ -96,9 +97,9 @@ def _matches(kind: Kind, text: Column, gaps: Column) -> Column:
     return F.when(F.size(gaps) > 1, F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)))
 
 
-def _located(kind: Kind, found: Column, gaps: Column) -> Column:
-    """Confirmed matches with their positions and scores."""
-    parts = F.transform(
+def _parts(kind: Kind, found: Column, gaps: Column) -> Column:
+    """Each match's size, the gap before it, whether it is confirmed, and its score."""
+    return F.transform(
         found,
         lambda value, i: F.struct(
             F.length(F.get(gaps, i)).alias("gap"),
@@ -108,14 +109,32 @@ def _located(kind: Kind, found: Column, gaps: Column) -> Column:
         ),
     )
 
+
+def _located(parts: Column) -> Column:
+    """Confirmed matches with their positions and scores. Positions are summed
+    in groups of ``GROUP`` matches, then over the groups, as each step copies the
+    spans before it."""
+
     def place(done: Column, part: Column) -> Column:
         start = done["at"] + part["gap"]
         end = start + part["size"]
         span = F.array(F.struct(start.alias("start"), end.alias("end"), part["score"].alias("score")))
         return F.struct(end.alias("at"), F.when(part["sure"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
+    def shift(done: Column, group: Column) -> Column:
+        moved = F.transform(
+            group["spans"], lambda s: F.struct((s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["score"].alias("score"))
+        )
+        return F.struct((done["at"] + group["at"]).alias("at"), F.concat(done["groups"], F.array(moved)).alias("groups"))
+
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.coalesce(F.aggregate(parts, begin, place, lambda done: done["spans"]), F.array().cast(SPANS))
+    groups = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(parts) / GROUP).cast("int")),
+        lambda k: F.aggregate(F.slice(parts, k * GROUP + 1, GROUP), begin, place),
+    )
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("groups"))
+    located = F.aggregate(groups, start, shift, lambda done: F.flatten(done["groups"]))
+    return F.when(parts.isNull(), F.array().cast(SPANS)).otherwise(located)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -127,7 +146,9 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         *[F.col(f"{k.name}_gaps") for k in KINDS],
         *[_matches(k, F.col("text"), F.col(f"{k.name}_gaps")).alias(f"{k.name}_found") for k in KINDS],
     )
-    return matched.select("doc_id", *[_located(k, F.col(f"{k.name}_found"), F.col(f"{k.name}_gaps")).alias(k.name) for k in KINDS])
+    # Out of a generator, so that Spark computes the parts once, not again for every group.
+    parts = F.struct(*[_parts(k, F.col(f"{k.name}_found"), F.col(f"{k.name}_gaps")).alias(f"{k.name}_parts") for k in KINDS])
+    return matched.select("doc_id", F.inline(F.array(parts))).select("doc_id", *[_located(F.col(f"{k.name}_parts")).alias(k.name) for k in KINDS])
 
 
 def span_text(kinds: list[str]) -> Column:

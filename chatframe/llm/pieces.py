@@ -50,8 +50,8 @@ class Memo:
     """Integer arrays by 64-bit key, kept as flat numpy arrays.
 
     ``make`` gets the byte strings of new pieces and returns a list for
-    each. Beyond ``most`` keys the memo starts afresh, so its memory is
-    bounded whatever the corpus holds.
+    each. Beyond ``most`` keys, or ten values for each, the memo starts afresh,
+    so its memory is bounded whatever the corpus holds.
     """
 
     def __init__(self, make: Callable[[list[bytes]], list], dtype, most: int = 3_000_000):
@@ -64,7 +64,7 @@ class Memo:
 
     def entries(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The memo's slot for each piece; new pieces are made first."""
-        if len(self.keys) > self.most:
+        if len(self.keys) > self.most or len(self.values) > 10 * self.most:
             self.clear()
         own, first, at = np.unique(hashes, return_index=True, return_inverse=True)
         place = np.searchsorted(self.keys, own)

@@ -51,6 +51,7 @@ class PrefixTable:
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.longest = max(map(len, self.vocabulary))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special_strings = re.compile("|".join(re.escape(s) for s in sorted(self.special, key=len, reverse=True)))
         self.adjacent: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, str]] = {}  # count and last token by prefix
 
@@ -85,10 +86,19 @@ class PrefixTable:
         return counts[1:]
 
     def counts(self, text: str) -> np.ndarray:
-        """Counts after each character of a piece."""
-        if any(s in text for s in self.special):
-            prefixes = [text[:k] for k in range(1, len(text) + 1)]
-            return np.array([len(e.ids) for e in self.tokenizer.encode_batch_fast(prefixes, add_special_tokens=False)], np.int64)
+        """Counts after each character of a piece. A special string is one token
+        once it is complete, and plain text up to its last character."""
+        out, before, at = [], 0, 0
+        for found in self.special_strings.finditer(text) if self.special else ():
+            own = self.plain_counts(text[at : found.end() - 1])
+            out += [own + before, np.array([before + 1 + (own[found.start() - at - 1] if found.start() > at else 0)])]
+            before, at = int(out[-1][0]), found.end()
+        return np.concatenate([*out, self.plain_counts(text[at:]) + before])
+
+    def plain_counts(self, text: str) -> np.ndarray:
+        """Counts after each character of a text without special strings."""
+        if not text:
+            return np.zeros(0, np.int64)
         out, before = [], 0
         for symbols, (begin, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
             own = self.word(symbols)

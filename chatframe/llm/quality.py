@@ -131,7 +131,8 @@ def failures(c: Callable) -> list:
         2 * c("n_dup_lines") > c("n_lines"),
         enough & ((c("word_chars") < 2 * c("n_words")) | (c("word_chars") > 20 * c("n_words"))),
         (c("n_letters") > 0) & (10 * c("n_upper") > 6 * c("n_letters")),
-        (c("n_words") >= 50) & (c("n_words") < 2000) & (10 * c("n_distinct") < c("n_words")),
+        # A tenth of the words, but only some root of their number in longer texts, which repeat more.
+        (c("n_words") >= 50) & (10 * c("n_distinct") < c("n_words")) & (c("n_distinct") * c("n_distinct") < 2 * c("n_words")),
         enough & (2 * c("n_letters") < c("word_chars")),
     ]
 
