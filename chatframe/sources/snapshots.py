@@ -38,9 +38,9 @@ def write_snapshot(
 
 def read_snapshot(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
     """Snapshot ``batch_id`` as last written."""
-    return read_runs(spark, f"{target}/reminders", REMINDERS, only=batch_id)
+    return read_runs(spark, f"{target}/reminders", REMINDERS, batches=[batch_id])
 
 
 def read_high_water_mark(spark: SparkSession, target: str, batch_id: int) -> int | None:
-    row = read_runs(spark, f"{target}/high_water_mark", MARK_SCHEMA, only=batch_id).first()
+    row = read_runs(spark, f"{target}/high_water_mark", MARK_SCHEMA, batches=[batch_id]).first()
     return None if row is None else int(row["high_water_mark"])

@@ -81,7 +81,7 @@ def routed_rows(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _only(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    return read_runs(spark, path, schema, only=batch_id)
+    return read_runs(spark, path, schema, [batch_id])
 
 
 class SessionStream:
