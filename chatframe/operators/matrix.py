@@ -322,3 +322,32 @@ def delete_criteria(
     listed choices."""
     d = deletes.filter(F.col("action") == "delete_criterion")
     return _delete_entries(criteria, choices, cells, d, "criterion_id", "choice_id")
+
+
+def decision_sensitivity(choices: DataFrame, criteria: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each criterion, the winning choice with and without it, and whether
+    they differ. Winners have the highest total, then the lowest position.
+
+    A choice's total without a criterion is its total less that one grade, so
+    nothing is scored again; only the two best choices of each case are kept.
+    """
+    grid = dense_grid(choices, criteria, cells).select("matrix_id", "criterion_position", "choice_position", "score_grade")
+    of_choice = Window.partitionBy("matrix_id", "choice_position")
+    totals = grid.withColumn("_all", F.sum("score_grade").over(of_choice)).withColumn("_less", F.col("_all") - F.col("score_grade"))
+
+    def winner(total: str, position: str, lead: str) -> DataFrame:
+        best = Window.partitionBy("matrix_id", "criterion_position").orderBy(F.col(total).desc(), "choice_position")
+        top = totals.withColumn("_place", F.row_number().over(best)).where("_place <= 2")
+        first, second = (F.max(F.when(F.col("_place") == k, F.col(total))) for k in (1, 2))
+        return top.groupBy("matrix_id", "criterion_position").agg(
+            F.max(F.when(F.col("_place") == 1, F.col("choice_position"))).alias(position), (first - second).cast("long").alias(lead)
+        )
+
+    keys = ["matrix_id", "criterion_position"]
+    named = criteria.select("matrix_id", F.col("position").alias("criterion_position"), "criterion_id", "name")
+    return (
+        named.join(winner("_all", "winner_position", "lead"), keys)
+        .join(winner("_less", "winner_without", "lead_without"), keys)
+        .withColumn("changes", F.col("winner_position") != F.col("winner_without"))
+        .select(*keys, "criterion_id", "name", "winner_position", "lead", "winner_without", "lead_without", "changes")
+    )

@@ -108,6 +108,12 @@ def matrix_edit_replay(spark: SparkSession, root: str) -> DataFrame:
     return cells
 
 
+def decision_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Which criteria decide each matrix's winner after its last edit."""
+    choices, criteria, cells = replayed_state(spark, root)
+    return D.decision_sensitivity(choices, criteria, cells)
+
+
 def matrix_rankings_after_edits(spark: SparkSession, root: str) -> DataFrame:
     choices, criteria, cells = replayed_state(spark, root)
     return D.rank_choices(D.score_choices(choices, criteria, cells)).select(*RANK_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatframe.functions.time import floor_to, utc_date
 from chatframe.operators import messages as M
+from chatframe.operators import retention
 from chatframe.sources.tables import read_table
 from chatframe.sources.updates import MESSAGE_COLUMNS
 from chatframe.sources.updates import decode_updates as decode_raw
@@ -163,6 +164,12 @@ def daily_active_chats_approx(spark: SparkSession, root: str, lg_k: int = 16) ->
 LATENESS_SECONDS = 3600
 
 
+def chat_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per bot and starting week, the share of chats still writing in each later week."""
+    msgs = decoded_messages(spark, root).filter((F.col("status") == "ok") & F.col("chat_id").isNotNull() & F.col("ts").isNotNull())
+    return retention.chat_retention(msgs)
+
+
 def late_updates(spark: SparkSession, root: str) -> DataFrame:
     """Updates whose first delivery came more than an hour after the event:
     the ones a stream with one hour of allowed lateness leaves out. One row
