@@ -88,8 +88,10 @@ class PrefixTable:
     def counts(self, text: str) -> np.ndarray:
         """Counts after each character of a piece. A special string is one token
         once it is complete, and plain text up to its last character."""
+        if not any(s in text for s in self.special):
+            return self.plain_counts(text)
         out, before, at = [], 0, 0
-        for found in self.special_strings.finditer(text) if self.special else ():
+        for found in self.special_strings.finditer(text):
             own = self.plain_counts(text[at : found.end() - 1])
             out += [own + before, np.array([before + 1 + (own[found.start() - at - 1] if found.start() > at else 0)])]
             before, at = int(out[-1][0]), found.end()
