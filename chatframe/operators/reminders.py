@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatframe.functions.time import time_bucket
 from chatframe.functions.text import fixed_point, has_non_ws, like_pattern
 from chatframe.operators.ordinals import bucketed_ordinal, global_ordinal
+from chatframe.operators.text_index import matching_rows
 
 LISTING_COLUMNS = ["chat_id", "n", "id", "created_at", "completed", "text"]
 
@@ -135,20 +136,16 @@ def search_reminders(rem: DataFrame, requests: DataFrame, limit: int = 10) -> Da
     A reminder of the requester's chat matches when its text is like
     ``'%' + term + '%'`` ignoring case, so ``%`` and ``_`` in a term are
     wildcards. Matches are numbered newest first; ``limit`` per request
-    (0: all). Each distinct (chat, pattern) is matched and ranked once and
+    (0: all). Each distinct (chat, pattern) is looked up and ranked once and
     its top rows are shared by every request that asked for it.
     """
-    req = requests.select("update_id", "chat_id", like_pattern("term").alias("_pattern"))
-    asked = req.select(F.col("chat_id").alias("_chat"), "_pattern").distinct()
-    cand = rem.select("chat_id", "id", "created_at", "text")
-    hits = cand.join(
-        asked, (cand["chat_id"] == asked["_chat"]) & F.ilike(cand["text"], asked["_pattern"]), "inner"
-    ).drop("_chat")
-    w = Window.partitionBy("chat_id", "_pattern").orderBy(*newest_first())
+    req = requests.select("update_id", "chat_id", like_pattern("term").alias("pattern"))
+    hits = matching_rows(rem.select("chat_id", "id", "created_at", "text"), req)
+    w = Window.partitionBy("chat_id", "pattern").orderBy(*newest_first())
     numbered = hits.withColumn("n", F.row_number().over(w))
     if limit > 0:
         numbered = numbered.filter(F.col("n") <= limit)
-    return req.join(numbered, ["chat_id", "_pattern"]).drop("_pattern")
+    return req.join(numbered, ["chat_id", "pattern"]).drop("pattern")
 
 
 def split_digests(texts: DataFrame, key: str = "id", width: int = 4000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatframe.operators import reminders as R
-from chatframe.plans.common import reminders
+from chatframe.plans.common import reminders, stage
 from chatframe.plans.messages import reminder_messages, validated_commands
 from chatframe.sources.records import export_records
 from chatframe.sources.tables import read_reminders as scan_reminders
@@ -88,7 +88,8 @@ def search_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_reminders(spark: SparkSession, root: str) -> DataFrame:
-    hits = R.search_reminders(reminders(spark, root), search_requests(spark, root), SEARCH_LIMIT)
+    requests = stage(search_requests(spark, root), spark, "search_reminders", root, "requests")
+    hits = R.search_reminders(reminders(spark, root), requests, SEARCH_LIMIT)
     return hits.select("update_id", "chat_id", "n", "id", "text")
 
 
