@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MENTION = re.compile(r"licen[sc]|creative commons|public domain|permission is hereby granted|permission to use|redistribution and use|free and unencumbered|spdx", re.I)
-WORD = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", re.I)
+WORD = re.compile(r"[a-z]+?(?=v[0-9])|[a-z]+|[0-9]+(?:\.[0-9]+)*", re.I)
 #: Characters read on either side of a mention; no notice is longer.
 AROUND = 2_500
 #: Words aligned at once, and how many of them the next piece repeats.
@@ -99,12 +99,28 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
 ]
+#: Short forms, as in a list of facts about a project or a badge.
+SHORT = [
+    ("MIT", ["MIT License", "License: MIT", "MIT licensed", "Licensed under MIT"]),
+    ("Apache-2.0", ["Apache License 2.0", "Apache 2.0 License", "License: Apache 2.0", "Licensed under Apache 2.0"]),
+    ("BSD-3-Clause", ["BSD 3-Clause License", "License: BSD 3-Clause"]),
+    ("BSD-2-Clause", ["BSD 2-Clause License", "License: BSD 2-Clause"]),
+    ("ISC", ["ISC License", "License: ISC"]),
+    ("MPL-2.0", ["MPL 2.0 License", "License: MPL 2.0", "Licensed under MPL 2.0"]),
+]
+for _gnu, _version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")):
+    for _form in (f"{_gnu} v{_version}", f"GNU {_gnu} v{_version}"):
+        SHORT.append((f"{_gnu}-{_version}", [f"{_form} License", f"License: {_form}", f"Licensed under the {_form}"]))
+for _code in _CC:
+    for _version in ("4.0", "3.0", "2.5", "2.0"):
+        SHORT.append((f"CC-{_code}-{_version}", [f"CC {_code} {_version} License", f"License: CC {_code} {_version}"]))
+TEMPLATES += [(_name, _form) for _name, _forms in SHORT for _form in _forms]
 for _code, _terms in _CC.items():
     for _version, _reach in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
         TEMPLATES.append((f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."))
         TEMPLATES.append((f"CC-{_code}-{_version}", f"This work is licensed under a Creative Commons Attribution{_terms} {_version} {_reach} License."))
 #: Words that a notice may leave out or replace without meaning another license.
-FREE_WORDS = {"a", "the", "this", "work", "is", "licensed", "license", "released", "under", "version", "to", "terms", "of", "subject", "into", "international", "unported", "generic"}
+FREE_WORDS = {"a", "the", "this", "work", "is", "licensed", "license", "released", "under", "version", "to", "terms", "of", "subject", "into", "international", "unported", "generic", "v"}
 
 
 #: Words that tell licenses apart, as numbers do.
@@ -123,6 +139,11 @@ class Notice(NamedTuple):
     added: list[str]
 
 
+def plain(word: str) -> str:
+    """A word or number as it is compared: 3.0 is 3."""
+    return word.lower().removesuffix(".0")
+
+
 def telling(word: str) -> bool:
     """Whether a word or number names a license."""
     return word in NAMES or word[0].isdigit()
@@ -133,7 +154,7 @@ def _templates() -> list[tuple[str, str, list[str], set[str]]]:
     """License, wording, words, and the words that a notice cannot lack."""
     out = []
     for name, text in TEMPLATES:
-        words = [w.lower() for w in WORD.findall(text)]
+        words = [plain(w) for w in WORD.findall(text)]
         out.append((name, text, words, set(words) - FREE_WORDS))
     return out
 
@@ -170,7 +191,7 @@ def align(own: np.ndarray, wanted: list[int], worth: list[int]) -> tuple[int, li
 
 def matches(text: str, spans: list[tuple[int, int]]) -> Iterator[Notice]:
     """Every place among the given words that a template confirms."""
-    words = [text[a:b].lower() for a, b in spans]
+    words = [plain(text[a:b]) for a, b in spans]
     number = {w: k for k, w in enumerate(dict.fromkeys(words))}
     for name, template, wanted, needed in _templates():
         names = {w for w in needed if telling(w)}

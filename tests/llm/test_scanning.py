@@ -174,3 +174,18 @@ def test_empty_tables(spark, docs):
     assert licenses.license_notices(none).count() == personal_data.redact(none).count() == 0
     tagger = toxicity.train_tagger(none, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.toxic_spans(docs, tagger).count() == len(TEXTS)
+
+
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("MIT License", "MIT"), ("License: MIT", "MIT"), ("This project is MIT licensed.", "MIT"), ("Apache License 2.0", "Apache-2.0"),
+        ("Licensed under Apache 2.0", "Apache-2.0"), ("Released under the Apache-2.0 license", "Apache-2.0"),
+        ("Distributed under the GPLv3 license", "GPL-3.0"), ("This file is licensed under the GNU GPL v3.", "GPL-3.0"), ("License: LGPL-2.1", "LGPL-2.1"),
+        ("CC BY 4.0 license", "CC-BY-4.0"), ("CC BY-NC-SA 4.0 license", "CC-BY-NC-SA-4.0"),
+        ("He went to MIT to license a patent.", None), ("Apache helicopters need a license, version 2.0 too.", None), ("GPL v2 or later; license 3", None),
+    ],
+)
+def test_short_forms_of_licenses(text, license):
+    found = [n.license for n in licenses.find_notices(f"Some words before. {text} And after.")]
+    assert found == ([license] if license else [])
