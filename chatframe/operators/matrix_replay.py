@@ -74,6 +74,9 @@ class _Matrix:
         self.criteria: list[tuple] = []
         self.cells: dict[tuple, list] = {}
 
+    def edit(self, seq, act, c, k, d, v) -> None:
+        self.apply(act, c, k, d, v)
+
     def apply(self, act, c, k, d, v) -> None:
         if act == "set_grade":
             self.cells.setdefault((c, k), [None, None])[0] = leading_int(v)
@@ -111,6 +114,45 @@ class _Matrix:
         return out
 
 
+class _Decision(_Matrix):
+    """A matrix that notes whenever an edit changes its winner."""
+
+    def __init__(self, mid: int) -> None:
+        super().__init__(mid)
+        self.totals: dict = {}
+        self.runs: list[list] = []
+
+    def total(self, c) -> int:
+        return sum(self.cells.get((c, k), (0,))[0] or 0 for k, _ in self.criteria)
+
+    def note(self, seq, act) -> None:
+        """Continue the winner's run, or begin the next one with this edit."""
+        best = max(self.choices, key=lambda e: self.totals[e[0]], default=None)
+        won = (None, None, None) if best is None else (*best, self.totals[best[0]])
+        if self.runs and (best is None) == (self.runs[-1][6] is None) and won[0] == self.runs[-1][4]:
+            self.runs[-1][7] += 1
+        else:
+            self.runs.append([self.mid, len(self.runs) + 1, seq, act, *won, 0])
+
+    def open(self) -> None:
+        if not self.runs:
+            self.totals = {c: self.total(c) for c, _ in self.choices}
+            self.note(None, None)
+
+    def edit(self, seq, act, c, k, d, v) -> None:
+        self.open()
+        self.apply(act, c, k, d, v)
+        if act in ("add_criterion", "delete_criterion"):
+            self.totals = {c: self.total(c) for c, _ in self.choices}
+        elif act in ("set_grade", "add_choice"):
+            self.totals[c] = self.total(c)
+        self.note(seq, act)
+
+    def rows(self) -> list[tuple]:
+        self.open()
+        return [tuple(r) for r in self.runs]
+
+
 OUT_COLUMNS = ["matrix_id", "kind", "position", "choice_id", "criterion_id", "name", "grade", "notes"]
 
 
@@ -121,7 +163,20 @@ def _out_frame(rows: list[tuple]) -> pd.DataFrame:
     return frame
 
 
-def fold_partitions(batches):
+WINNER_SCHEMA = "matrix_id long, n int, seq long, action string, choice_id string, name string, total long, edits long"
+
+
+def _winner_frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=["matrix_id", "n", "seq", "action", "choice_id", "name", "total", "edits"])
+    return frame.astype({"seq": "Int64", "total": "Int64"})
+
+
+def fold_winners(batches):
+    """Each matrix's winners, from the same rows as ``fold_partitions``."""
+    return fold_partitions(batches, _Decision, _winner_frame)
+
+
+def fold_partitions(batches, matrix=_Matrix, frame=_out_frame):
     """Fold matrices whose rows arrive sorted by (matrix, kind, seq): first
     the lists and cells, then the actions in order. One matrix's state is
     held at a time, and results leave as soon as its rows end."""
@@ -129,12 +184,12 @@ def fold_partitions(batches):
     for rows in batches:
         out = []
         cols = rows[["matrix_id", "kind", "choice_id", "criterion_id", "name", "grade", "notes",
-                     "action", "direction", "value"]]
-        for mid, kind, c, k, name, g, notes, act, d, v in cols.itertuples(index=False, name=None):
+                     "seq", "action", "direction", "value"]]
+        for mid, kind, c, k, name, g, notes, seq, act, d, v in cols.itertuples(index=False, name=None):
             if current is None or current.mid != mid:
                 if current is not None:
                     out.extend(current.rows())
-                current = _Matrix(int(mid))
+                current = matrix(int(mid))
             c, k, v, notes = _none(c), _none(k), _none(v), _none(notes)
             if kind == "choice":
                 current.choices.append((c, name))
@@ -143,11 +198,11 @@ def fold_partitions(batches):
             elif kind == "cell":
                 current.cells[(c, k)] = [None if pd.isna(g) else int(g), notes]
             else:
-                current.apply(act, c, k, d, v)
+                current.edit(seq, act, c, k, d, v)
         if out:
-            yield _out_frame(out)
+            yield frame(out)
     if current is not None:
-        yield _out_frame(current.rows())
+        yield frame(current.rows())
 
 
 def _long_form(
@@ -193,6 +248,27 @@ def _long_form(
     )
 
 
+def _in_order(choices: DataFrame, criteria: DataFrame, cells: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every matrix's rows together: its lists, its cells, then its edits."""
+    kind_order = F.when(F.col("kind") == "choice", 0).when(F.col("kind") == "criterion", 1)
+    kind_order = kind_order.when(F.col("kind") == "cell", 2).otherwise(3)
+    rows = _long_form(choices, criteria, cells, actions)
+    return rows.repartition("matrix_id").sortWithinPartitions("matrix_id", kind_order, "seq")
+
+
+def winner_history(choices: DataFrame, criteria: DataFrame, cells: DataFrame, actions: DataFrame) -> DataFrame:
+    """How each matrix's winner changed over its edits: one row for each run of
+    states with one winner, with the edit (``seq``, ``action``) that began it, the
+    winner's ``total`` then, and the number of further ``edits`` it outlasted.
+
+    The first row of a matrix is its stored state. The highest total wins, among
+    equals the choice listed first; a matrix without choices has no winner.
+    """
+    known = choices.select("matrix_id").unionByName(actions.select("matrix_id")).distinct()
+    criteria, cells = (df.join(known, "matrix_id", "left_semi") for df in (criteria, cells))
+    return _in_order(choices, criteria, cells, actions).mapInPandas(fold_winners, WINNER_SCHEMA)
+
+
 def replay_edits(
     choices: DataFrame, criteria: DataFrame, cells: DataFrame, actions: DataFrame
 ) -> DataFrame:
@@ -204,14 +280,7 @@ def replay_edits(
     def part(df: DataFrame, semi: bool) -> DataFrame:
         return df.join(edited, "matrix_id", "left_semi" if semi else "left_anti")
 
-    kind_order = F.when(F.col("kind") == "choice", 0).when(F.col("kind") == "criterion", 1)
-    kind_order = kind_order.when(F.col("kind") == "cell", 2).otherwise(3)
-    folded = (
-        _long_form(part(choices, True), part(criteria, True), part(cells, True), actions)
-        .repartition("matrix_id")
-        .sortWithinPartitions("matrix_id", kind_order, "seq")
-        .mapInPandas(fold_partitions, OUT_SCHEMA)
-    )
+    folded = _in_order(part(choices, True), part(criteria, True), part(cells, True), actions).mapInPandas(fold_partitions, OUT_SCHEMA)
     untouched = (
         part(choices, False).select(
             "matrix_id", F.lit("choice").alias("kind"), "position", "choice_id",

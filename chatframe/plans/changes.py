@@ -123,16 +123,26 @@ def reminder_stats_after_replay(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def reminder_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every version of every reminder under the bot's commands and the
-    repository's change calls together; the last ones become the next snapshot."""
+def _merged_history(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """All versions, stored once; the last ones become the job's next snapshot."""
     rem = reminders(spark, root)
-    mark, store = high_water_mark(rem), stager(spark, "reminder_history", root)
+    mark, store = high_water_mark(rem), stager(spark, job, root)
     cmds = store(accepted_commands(spark, root, REPLAYED), "commands")
     adds = cmds.filter(F.col("command") == "reminderadd")
     versions = store(H.reminder_versions(rem, store(C.new_rows(adds, mark), "born"), cmds, changes(spark, root)), "versions")
-    _store(spark, "reminder_history", root, H.latest_versions(versions), mark + adds.count())
-    return versions.select(*H.HISTORY_COLUMNS)
+    _store(spark, job, root, H.latest_versions(versions), mark + adds.count())
+    return versions
+
+
+def reminder_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every reminder under the bot's commands and the
+    repository's change calls together."""
+    return _merged_history(spark, root, "reminder_history").select(*H.HISTORY_COLUMNS)
+
+
+def completion_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long the reminders of each month stay open."""
+    return H.completion_curve(_merged_history(spark, root, "completion_curve"))
 
 
 def apply_reminder_changes(spark: SparkSession, root: str) -> DataFrame:

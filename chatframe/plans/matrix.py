@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chatframe.operators import matrix as D
 from chatframe.operators.matrix_replay import replay_edits, split_state
+from chatframe.operators.matrix_replay import winner_history as winners
 from chatframe.plans.common import job_target, write_side
 from chatframe.sources.tables import read_table
 
@@ -108,6 +109,11 @@ def matrix_edit_replay(spark: SparkSession, root: str) -> DataFrame:
     return cells
 
 
+def winner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which edits turned each matrix's decision."""
+    return winners(*_tables(spark, root), actions(spark, root))
+
+
 def decision_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """Which criteria decide each matrix's winner after its last edit."""
     choices, criteria, cells = replayed_state(spark, root)

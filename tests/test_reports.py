@@ -9,7 +9,8 @@ import bruteforce as B
 import pytest
 
 from chatframe.operators import expenses as E
-from chatframe.plans import expenses, matrix, messages
+from chatframe.operators.matrix_replay import winner_history
+from chatframe.plans import changes, expenses, matrix, messages
 
 WEEK = dt.timedelta(days=7)
 
@@ -98,3 +99,54 @@ def test_decision_sensitivity(spark, root):
             want[m, position] = (criterion, name, *with_all, *without, with_all[0] != without[0])
     got = matrix.decision_sensitivity(spark, root).collect()
     assert {tuple(r[:2]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
+
+
+def test_completion_curve(spark, root):
+    versions, latest = defaultdict(list), dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+    for rid, _, valid_from, valid_to, created, updated, *_, completed, completed_at in sorted(B.history(root), key=lambda v: v[:2]):
+        versions[rid].append((valid_from, valid_to, created, updated, completed, completed_at))
+        latest = max([latest, *(t for t in (valid_to, updated) if t)])
+    months = defaultdict(list)
+    for rows in versions.values():
+        start, gone = rows[0][2], rows[-1][1]
+        done = next((r for r in rows if r[4]), None)
+        if start is None:
+            continue
+        end = (done[0] or done[5] or done[3]) if done else gone or latest
+        months[start.date().replace(day=1)].append((max(0, (end - start).days), done is not None))
+    want = []
+    for month, lives in months.items():
+        still_open = 1.0
+        for day in range(max(lives)[0] + 1):
+            risk, completed = sum(n >= day for n, _ in lives), lives.count((day, True))
+            still_open *= 1 - completed / risk
+            want.append((month, day, risk, completed, pytest.approx(still_open, abs=1e-12)))
+    got = changes.completion_curve(spark, root).orderBy("month", "day").collect()
+    assert [tuple(r) for r in got] == sorted(want, key=lambda r: r[:2])
+
+
+def test_winners_change_with_edits(spark):
+    """Made-up edits: a tie goes to the first choice, a grade, a move and a deletion
+    turn the decision, and without choices there is no winner."""
+    choices = spark.createDataFrame([(1, "a", "A", 0), (1, "b", "B", 1), (2, "z", "Z", 0)], "matrix_id long, choice_id string, name string, position int")
+    criteria = spark.createDataFrame([(1, "k", "K", 0), (3, "k", "K", 0)], "matrix_id long, criterion_id string, name string, position int")
+    cells = spark.createDataFrame([(1, "a", "k", 4, ""), (1, "b", "k", 4, "")], "matrix_id long, choice_id string, criterion_id string, grade int, notes string")
+    edits = [("set_notes", "b", "k", None, "x"), ("set_grade", "b", "k", None, "6"), ("set_grade", "a", "k", None, "6"), ("move_choice", None, None, "up", "1"),
+             ("add_criterion", None, "m", None, None), ("delete_choice", "a", None, None, None), ("delete_choice", "b", None, None, None),
+             ("set_grade", "b", "k", None, "9"), ("add_choice", "c", None, None, None)]
+    log = spark.createDataFrame([(1, n, *e) for n, e in enumerate(edits, 1)], "matrix_id long, seq long, action string, choice_id string, criterion_id string, direction string, value string")
+    got = [tuple(r) for r in winner_history(choices, criteria, cells, log).orderBy("matrix_id", "n").collect()]
+    assert got == [
+        (1, 1, None, None, "a", "A", 4, 1), (1, 2, 2, "set_grade", "b", "B", 6, 0), (1, 3, 3, "set_grade", "a", "A", 6, 0),
+        (1, 4, 4, "move_choice", "b", "B", 6, 2), (1, 5, 7, "delete_choice", None, None, None, 1), (1, 6, 9, "add_choice", "c", "Choice 1", 10, 0),
+        (2, 1, None, None, "z", "Z", 0, 0),
+    ]
+
+
+def test_last_winner_leads_the_ranking(spark, root):
+    last = {}
+    for r in matrix.winner_history(spark, root).orderBy("matrix_id", "n").collect():
+        assert r.matrix_id not in last or last[r.matrix_id] != (r.choice_id, r.total is None)
+        last[r.matrix_id] = (r.choice_id, r.total is None)
+    first = {r.matrix_id: r.choice_id for r in matrix.matrix_rankings_after_edits(spark, root).where("place = 1").collect()}
+    assert {m: c for m, (c, none) in last.items() if not none} == first
