@@ -5,12 +5,12 @@ Training has three steps on a bounded sample of labelled documents:
 1. Words that toxic documents use in far more contexts than others form the
    lexicon. Contexts are counted, not occurrences, so that copies of one
    document do not make its words suspicious.
-2. In toxic documents those words are the labelled tokens; a random field over
-   the words around them learns how far each word, and its neighbours, can be
+2. In toxic documents those words are the labelled tokens; a random field learns
+   from the words around them how far each word, and its neighbours, can be
    trusted.
 3. A logistic curve turns a document's token marginals into its score.
 
-Scoring runs forward-backward around every lexicon word of every text. A text
+Scoring runs forward-backward over all words of every text. A text
 without such words, empty and null ones too, gets the score of no evidence.
 Each row is scored on its own; an empty table gives no rows. Labels that are
 null are ignored; without any labels every score is the smoothed base rate.
@@ -31,7 +31,7 @@ from chatframe.llm.words import SPACE, Words, chain, hash_spans, owners, per_tex
 #: At most so many labelled documents and lexicon words take part in training.
 SAMPLE = 12_000
 LEXICON = 2_000
-#: Words on either side of a lexicon word that the field sees.
+#: Words on either side of a lexicon word that the field learns from.
 REACH = 8
 
 
@@ -78,6 +78,52 @@ def marginals(emission: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.n
     return node[:, :, 1], pairs.sum(axis=(0, 1))
 
 
+def running_products(links: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """For each matrix the product of all from its chain's first (index ``begin``)
+    up to it, each scaled to a sum of one. Every pass doubles the stretch covered."""
+    at, reach = np.arange(len(links)), 1
+    done = np.ascontiguousarray(links.reshape(-1, 4).T)
+    done /= done.sum(axis=0)
+    while (more := at[at - reach >= begin]).size:
+        (a, b, c, d), (e, f, g, h) = done[:, more - reach], done[:, more]
+        joined = np.stack([a * e + b * g, a * f + b * h, c * e + d * g, c * f + d * h])
+        done[:, more] = joined / joined.sum(axis=0)
+        reach *= 2
+    return done.T.reshape(-1, 2, 2)
+
+
+def chances(at: np.ndarray, ids: np.ndarray, first: np.ndarray, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Forward-backward over whole texts: the chance that each lexicon word is toxic.
+
+    ``at``: places of the lexicon words, ``ids`` theirs, ``first``: where texts begin.
+    All words between two of them weigh the same, so a matrix power steps over them.
+    """
+    if not len(at):
+        return np.zeros(0)
+    step, plain = np.exp(moves), np.diag([1.0, np.exp(weights[0])])
+    values, sides = np.linalg.eig(step @ plain)
+    main = int(np.argmax(values))
+    steady = np.outer(sides[:, main], np.linalg.inv(sides)[main])
+    fading, ratio = np.eye(2) - steady, values[1 - main] / values[main]
+
+    def over(words: np.ndarray) -> np.ndarray:
+        return np.maximum(steady + (ratio**words)[:, None, None] * fading, 0)
+
+    of, here = owners(first)[at], np.arange(len(at))
+    begin, end = np.searchsorted(at, first[of]), np.searchsorted(at, first[of + 1]) - 1
+    opens, closes = begin == here, end == here
+    links = over(np.where(opens, 0, at - np.roll(at, 1) - 1)) @ step
+    before = (at - first[of])[opens]
+    links[opens] = np.where((before > 0)[:, None, None], plain @ over(np.maximum(before - 1, 0)) @ step, np.eye(2))
+    links *= np.stack([np.ones(len(at)), np.exp(weights[ids])], axis=1)[:, None, :]
+    onward = np.roll(links, -1, axis=0)
+    onward[closes] = over((first[of + 1] - 1 - at)[closes])
+    ahead = running_products(links, begin).sum(axis=1)
+    back = running_products(onward[::-1].transpose(0, 2, 1), len(at) - 1 - end[::-1])[::-1].sum(axis=1)
+    node = ahead * back
+    return node[:, 1] / node.sum(axis=1)
+
+
 def train_field(ids: np.ndarray, tags: np.ndarray, words: int, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Fit weights by gradient ascent on the likelihood of the tags."""
     weights, moves = np.zeros(words + 1), np.zeros((2, 2))
@@ -179,6 +225,23 @@ def _sequences(lexicon: np.ndarray):
     return run
 
 
+def find_toxic(w: Words, tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the lexicon words, their chances, and each text's evidence."""
+    ids = lookup(w.hashes, tagger.lexicon)
+    at = np.flatnonzero(ids)
+    marginal = chances(at, ids[at], w.first, tagger.weights, tagger.moves)
+    return at, marginal, evidence(marginal, at, w.first)
+
+
+def _evidence(tagger: Tagger):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            seen = find_toxic(letters_only(batch.column("text")), tagger)[2]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(x) for x in seen.T)], ["toxic", "a", "b", "c"])
+
+    return run
+
+
 def train_tagger(documents: DataFrame, labels: DataFrame) -> Tagger:
     """Train on at most ``SAMPLE`` documents; ``labels`` has ``doc_id`` and ``toxic``."""
     chosen = (
@@ -197,17 +260,16 @@ def train_tagger(documents: DataFrame, labels: DataFrame) -> Tagger:
     ids = np.concatenate([*near, np.zeros((0, 2 * REACH + 1), np.int32)])
     tags = (ids > 0) & (np.repeat(toxic, np.diff(first)) == 1)[:, None]
     weights, moves = train_field(ids, tags.astype(np.int64), len(lexicon))
-    marginal = marginals(weights[ids], moves)[0][:, REACH] if len(ids) else np.zeros(0)
-    curve = fit_curve(evidence(marginal, np.arange(first[-1]), first), toxic) if len(rows) else np.array([-2.0, 0, 0])
-    return Tagger(lexicon, weights, moves, curve)
+    tagger = Tagger(lexicon, weights, moves, np.array([-2.0, 0, 0]))
+    seen = np.array(sample.select("toxic", "text").mapInArrow(_evidence(tagger), "toxic int, a double, b double, c double").collect())
+    return tagger._replace(curve=fit_curve(seen[:, 1:], seen[:, 0])) if len(seen) else tagger
 
 
 def score_texts(texts: pa.Array, tagger: Tagger) -> tuple[np.ndarray, list[list[dict]]]:
     """Each text's score, and its words that are more likely toxic than not."""
     w = letters_only(texts)
-    at, near = _around(lookup(w.hashes, tagger.lexicon), owners(w.first))
-    marginal = marginals(tagger.weights[near], tagger.moves)[0][:, REACH] if len(at) else np.zeros(0)
-    score = 1 / (1 + np.exp(-evidence(marginal, at, w.first) @ tagger.curve))
+    at, marginal, seen = find_toxic(w, tagger)
+    score = 1 / (1 + np.exp(-seen @ tagger.curve))
     spans: list[list[dict]] = [[] for _ in range(len(texts))]
     bad = at[marginal >= 0.5]
     if len(bad):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from chatframe.llm import decontaminate, personal_data, prefix_counts, quality
+from chatframe.llm import decontaminate, personal_data, prefix_counts, quality, toxicity
 
 
 def test_special_strings_in_prefixes():
@@ -56,3 +56,21 @@ def test_common_phrases_are_no_leaks(spark):
     found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
     assert found == {(100, 10), (101, 11), (102, 11)}
     assert decontaminate.drop_leaking(docs, benchmark).count() == docs.count() - 3
+
+
+def test_whole_texts_are_tagged():
+    """Chances equal forward-backward word by word, wherever lexicon words stand."""
+    rng = np.random.default_rng(3)
+    weights, moves = np.array([-1.5, 2.0, -0.5, 3.0]), np.array([[0.4, -0.6], [-0.3, 0.9]])
+    texts = [rng.choice(4, n, p=[0.7, 0.1, 0.1, 0.1]) for n in (1, 2, 5, 40, 300)] + [np.array(x, int) for x in ([], [1], [0, 0, 0], [2, 2, 2], [0, 0, 3], [3, 0, 0])]
+    first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    ids = np.concatenate(texts)
+    at = np.flatnonzero(ids)
+    want = np.concatenate([toxicity.marginals(weights[t][None, :], moves)[0][0][t > 0] for t in texts if len(t)])
+    assert np.allclose(toxicity.chances(at, ids[at], first, weights, moves), want)
+
+
+def test_a_million_toxic_words_take_one_pass():
+    ids = np.ones(1_000_000, int)
+    got = toxicity.chances(np.arange(len(ids)), ids, np.array([0, len(ids)]), np.array([-4.0, 1.0]), np.zeros((2, 2)))
+    assert np.allclose(got, 1 / (1 + np.exp(-1)))
