@@ -153,11 +153,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
 def span_text(kinds: list[str]) -> Column:
     """``kind:start:end`` of all spans, by kind and then start, comma-joined."""
-    each = [
-        F.transform(kind, lambda s, kind=kind: F.concat(F.lit(f"{kind}:"), s["start"].cast("string"), F.lit(":"), s["end"].cast("string")))
-        for kind in kinds
-    ]
-    return F.array_join(F.concat(*each), ",")
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat(F.lit(f"{kind}:"), s["start"].cast("string"), F.lit(":"), s["end"].cast("string")))
+
+    return F.array_join(F.concat(*[named(kind) for kind in kinds]), ",")
 
 
 def _masked(kind: Kind, found: Column, gaps: Column) -> Column:

@@ -86,6 +86,10 @@ def test_personal_data_positions_and_redaction(spark):
         "email": ["a@b.example"], "ip": ["10.0.0.25"], "card": ["4111 1111 1111 1111"], "phone": ["+1 (555) 010-9999"],
         "iban": ["DE89370400440532013000"], "ssn": [],
     }
+    kinds = [k.name for k in personal_data.KINDS]
+    listed = personal_data.find_personal_data(docs).select("doc_id", personal_data.span_text(kinds).alias("spans")).collect()
+    assert {r.spans for r in listed if r.doc_id == 2} == {""}
+    assert [r.spans for r in listed if r.doc_id == 1] == [",".join(f"{k}:{s.start}:{s.end}" for k in kinds for s in found[k])]
     clean = personal_data.redact(docs).orderBy("doc_id", F.col("text").isNotNull()).collect()
     assert [r.gaps for r in clean] == ["x"] * 3 and [r.text for r in clean[1:]] == [None, ""]
     assert "<card>, not 4111 1111 1111 1112; IBAN <iban>, 10.0.0.256 <ip> <phone>." in clean[0].text
